@@ -99,7 +99,7 @@ def strict_int(text: Column | str, type_name: str = "int") -> Column:
     range gives null; leading zeros are allowed ('05' is 5).
     """
     text = _col(text)
-    well_formed = text.rlike(r"^-?[0-9]+$")
+    well_formed = text.rlike(r"\A-?[0-9]+\z")
     return F.when(well_formed, text.try_cast(type_name))
 
 

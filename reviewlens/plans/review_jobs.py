@@ -10,21 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewlens.operators import activity, affinity, quality
 from reviewlens.sources.tables import load_reviews
 
-def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of users who both liked at least three of the same products."""
-    reviews = load_reviews(spark, data_dir)
-    return affinity.similar_users(reviews)
-
-def similar_users_bag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Similar users counting every pairing of the two users' like rows."""
-    reviews = load_reviews(spark, data_dir)
-    return affinity.similar_users(reviews, distinct=False)
-
-def user_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user pair with a liked product in common, with count and set."""
-    reviews = load_reviews(spark, data_dir)
-    return affinity.user_pair_overlap(reviews)
-
 def co_rater_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (user1, user2, product) both users liked."""
     reviews = load_reviews(spark, data_dir)
