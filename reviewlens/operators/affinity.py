@@ -122,6 +122,37 @@ def co_raters(likes: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, weight: st
     return joined.select(*cols)
 
 
+def pairs_between(left: DataFrame, right: DataFrame,
+                  block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """(user1, user2, product_id) for a liker in ``left`` and one in ``right``.
+
+    Both inputs hold one row per (product_id, user_id), and no (product,
+    user) is in both. Per product, each side is hashed into blocks of about
+    ``block_size`` users and every left block meets every right block, so no
+    task pairs more than about ``block_size`` x ``block_size`` users.
+    """
+    def sized(df: DataFrame, side: str) -> DataFrame:
+        n = df.groupBy("product_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias(f"k_{side}"))
+        return df.join(n, "product_id").withColumn(
+            f"b_{side}", F.pmod(F.xxhash64("user_id"), F.col(f"k_{side}")).cast("int"))
+
+    a, b = sized(left, "l"), sized(right, "r")
+    ka = a.select("product_id", "k_l").distinct()
+    kb = b.select("product_id", "k_r").distinct()
+    a = a.join(kb, "product_id").select(
+        "product_id", F.col("user_id").alias("u_left"), "b_l",
+        F.explode(F.sequence(F.lit(0), F.col("k_r") - 1)).alias("b_r"))
+    b = b.join(ka, "product_id").select(
+        "product_id", F.col("user_id").alias("u_right"), "b_r",
+        F.explode(F.sequence(F.lit(0), F.col("k_l") - 1)).alias("b_l"))
+    joined = a.join(b, ["product_id", "b_l", "b_r"]).where(F.col("u_left") != F.col("u_right"))
+    return joined.select(
+        F.least("u_left", "u_right").alias("user1"),
+        F.greatest("u_left", "u_right").alias("user2"),
+        "product_id",
+    )
+
+
 def pair_overlap(pairs: DataFrame, weight: str | None = None) -> DataFrame:
     """Per user pair: ``n_common`` and the sorted ``product_ids``.
 

@@ -111,7 +111,8 @@ def user_product_totals(reviews: DataFrame) -> DataFrame:
     return score_totals(counted.select("user_id", "product_id", "score"), ["user_id", "product_id"])
 
 
-def _ranked(totals: DataFrame, group: str, k: int, rounding: str, tiers: bool) -> DataFrame:
+def rank_averages(totals: DataFrame, group: str, k: int, rounding: str = "floor", tiers: bool = False) -> DataFrame:
+    """Top-``k`` ranked rows (or tiers) from (group, product_id, score_sum, n_reviews) totals."""
     avgs = totals.select(group, "product_id",
                          quantize("score_sum", "n_reviews", rounding).alias("avg_score"))
     ranked = top_k_with_ties(avgs, group, "avg_score", k).select(
@@ -126,7 +127,7 @@ def top_products_per_month(reviews: DataFrame, k: int = 5, rounding: str = "floo
     Rows: ``month, product_id, avg_score, rank``; with ``tiers=True`` one row
     per (month, rank) listing the tied products.
     """
-    return _ranked(month_product_totals(reviews, tz), "month", k, rounding, tiers)
+    return rank_averages(month_product_totals(reviews, tz), "month", k, rounding, tiers)
 
 
 def top_products_per_user(reviews: DataFrame, k: int = 10, rounding: str = "floor",
@@ -135,7 +136,7 @@ def top_products_per_user(reviews: DataFrame, k: int = 10, rounding: str = "floo
 
     Repeat reviews of one product by a user are averaged together.
     """
-    return _ranked(user_product_totals(reviews), "user_id", k, rounding, tiers)
+    return rank_averages(user_product_totals(reviews), "user_id", k, rounding, tiers)
 
 
 def nested_tiers_per_month(reviews: DataFrame, k: int = 5) -> DataFrame:

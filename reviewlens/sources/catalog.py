@@ -56,7 +56,7 @@ def _ensure_ledger(spark: SparkSession, table: str) -> str:
     return ledger
 
 
-def _overwrite_partitions(df: DataFrame, table: str) -> None:
+def overwrite_partitions(df: DataFrame, table: str) -> None:
     """Insert ``df``, replacing only the partitions it holds rows for."""
     conf = df.sparkSession.conf
     key = "spark.sql.sources.partitionOverwriteMode"
@@ -75,7 +75,7 @@ def load_reviews(spark: SparkSession, reviews: DataFrame, table: str, load_id: s
     adding it twice. Returns the table.
     """
     rows = reviews.select(*REVIEW_COLUMNS, F.lit(load_id).alias("load_id"))
-    _overwrite_partitions(rows, table)
+    overwrite_partitions(rows, table)
     return spark.table(table)
 
 
@@ -96,7 +96,7 @@ def append_landed_lines(spark: SparkSession, lines: DataFrame, table: str,
     parsed = parse_review_lines(pending)
     valid = parsed.where(F.col("reason").isNull()).select(
         *typed_fields(), F.col("file_name").alias("load_id"))
-    _overwrite_partitions(valid, table)
+    overwrite_partitions(valid, table)
     if quarantine:
         (parsed.where(F.col("reason").isNotNull())
          .select("file_name", "line_no", "line", "reason")
@@ -106,6 +106,26 @@ def append_landed_lines(spark: SparkSession, lines: DataFrame, table: str,
     return spark.table(table)
 
 
+def create_landed_reviews_table(spark: SparkSession, name: str, location: str | None = None) -> str:
+    """Declare a table of typed rows from landed lines, partitioned by file, if absent."""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {_quote(name)} (line_no BIGINT, {REVIEW_DDL}, file_name STRING) "
+        f"USING parquet PARTITIONED BY (file_name) "
+        f"LOCATION '{_location(spark, 'landed-reviews', location)}'"
+    )
+    return name
+
+
+def create_rejects_table(spark: SparkSession, name: str, location: str | None = None) -> str:
+    """Declare a quarantine table of landed lines and reasons, partitioned by file, if absent."""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {_quote(name)} (line_no BIGINT, line STRING, reason STRING, "
+        f"file_name STRING) USING parquet PARTITIONED BY (file_name) "
+        f"LOCATION '{_location(spark, 'line-rejects', location)}'"
+    )
+    return name
+
+
 def declare_lines_table(spark: SparkSession, name: str, location: str | None = None) -> str:
     """Declare a table of landed lines as ten text columns, if absent."""
     spark.sql(
