@@ -92,8 +92,9 @@ def typed_reviews(lines: DataFrame, on_bad: str = "fail", require_time: bool = T
         raise ValueError("on_bad must be 'fail' or 'drop'")
     message = F.format_string("invalid review line %s:%s (%s)", F.col("file_name"),
                               F.col("line_no"), F.col("reason"))
-    guard = F.when(F.col("reason").isNotNull(), F.raise_error(message))
-    return parsed.select(*typed_fields(), guard.alias("_guard")).drop("_guard")
+    # A filter keeps the check in the plan whatever columns a caller selects.
+    checked = parsed.where(F.when(F.col("reason").isNotNull(), F.raise_error(message)).otherwise(F.lit(True)))
+    return checked.select(*typed_fields())
 
 
 def review_lines_as_table(lines: DataFrame) -> DataFrame:

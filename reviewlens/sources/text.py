@@ -18,7 +18,7 @@ def read_landed_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     Files are the unit of parallelism, as landing files are bounded in size.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    files = spark.read.option("wholetext", "true").text(paths).select(
+    files = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value"))
     body = F.regexp_replace(F.col("value"), r"\n\z", "")
     exploded = files.select(

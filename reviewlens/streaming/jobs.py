@@ -46,8 +46,8 @@ def text_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
 
     Each file is read whole, so every line of a file arrives in one batch.
     """
-    files = (spark.readStream.option("wholetext", "true").option("maxFilesPerTrigger", files_per_batch)
-             .text(landing).select(F.col("_metadata.file_path").alias("file_name"), "value"))
+    files = (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+             .text(landing, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"), "value"))
     body = F.regexp_replace(F.col("value"), r"\n\z", "")
     split = F.when(F.col("value") == "", F.array()).otherwise(F.split(body, "\n", -1))
     return (files.select("file_name", F.posexplode(split).alias("pos", "line"))
