@@ -82,21 +82,29 @@ def active_likers(likes: DataFrame, min_common: int) -> DataFrame:
     return likes.join(enough, "user_id", "left_semi")
 
 
-def co_raters(likes: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, weight: str | None = None) -> DataFrame:
-    """Every (user1, user2, product_id) with both users among the product's likers.
+def assign_blocks(likes: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Likes of products with two or more likers, with ``n_blocks`` and ``block``.
 
-    ``likes`` holds one row per (product_id, user_id); with ``weight`` set,
-    that column is multiplied across the pair into ``weight``. Products with
-    a single liker yield nothing. Hot products are split into user blocks.
+    A product with n likers gets ``ceil(n / block_size)`` blocks and each of
+    its likers one block by hash of the user id. Single-liker products are
+    dropped, since they pair no one.
     """
     if block_size < 1:
         raise ValueError("block_size must be positive")
-    extra = [weight] if weight else []
     n_likers = likes.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_likers"))
     n_blocks = F.ceil(F.col("n_likers") / F.lit(block_size)).cast("int")
     shared = n_likers.where(F.col("n_likers") >= 2).select("product_id", n_blocks.alias("n_blocks"))
-    keyed = likes.join(shared, "product_id").withColumn(
+    return likes.join(shared, "product_id").withColumn(
         "block", F.pmod(F.xxhash64("user_id"), F.col("n_blocks")).cast("int"))
+
+
+def pairs_in_blocks(keyed: DataFrame, weight: str | None = None) -> DataFrame:
+    """(user1, user2, product_id) from blocked likes (see :func:`assign_blocks`).
+
+    Block i of a product meets every block j >= i, so each pair of likers
+    meets once, in the task of its two blocks.
+    """
+    extra = [weight] if weight else []
     left = keyed.select(
         "product_id", F.col("user_id").alias("u_left"),
         *[F.col(c).alias("w_left") for c in extra],
@@ -122,6 +130,16 @@ def co_raters(likes: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, weight: st
     return joined.select(*cols)
 
 
+def co_raters(likes: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE, weight: str | None = None) -> DataFrame:
+    """Every (user1, user2, product_id) with both users among the product's likers.
+
+    ``likes`` holds one row per (product_id, user_id); with ``weight`` set,
+    that column is multiplied across the pair into ``weight``. Products with
+    a single liker yield nothing. Hot products are split into user blocks.
+    """
+    return pairs_in_blocks(assign_blocks(likes, block_size), weight)
+
+
 def pairs_between(left: DataFrame, right: DataFrame,
                   block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """(user1, user2, product_id) for a liker in ``left`` and one in ``right``.

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions import counted_review
-from reviewlens.operators import affinity, graph
+from reviewlens.operators import graph
+from reviewlens.plans.affinity_jobs import stored_similar_users
+from reviewlens.plans.outputs import run_folder
 from reviewlens.sources.tables import load_reviews
 
 # Node keys of the review graph: users sort before products, and among users
@@ -17,7 +19,8 @@ USER_KEY, PRODUCT_KEY = "0", "1"
 
 def similar_user_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user of a similar pair with the smallest user id reachable from it."""
-    pairs = affinity.similar_users(load_reviews(spark, data_dir))
+    folder = run_folder(spark, "similar-user-components", None)
+    pairs = stored_similar_users(spark, load_reviews(spark, data_dir), folder)
     comps = graph.connected_components(pairs, "user1", "user2")
     return comps.select(F.col("node").alias("user_id"), "component")
 
@@ -39,6 +42,7 @@ def user_product_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_user_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank (damping 0.85) of each user in the similar-users graph."""
-    pairs = affinity.similar_users(load_reviews(spark, data_dir))
+    folder = run_folder(spark, "similar-user-pagerank", None)
+    pairs = stored_similar_users(spark, load_reviews(spark, data_dir), folder)
     ranks = graph.pagerank(pairs, "user1", "user2")
     return ranks.select(F.col("node").alias("user_id"), "pagerank")
