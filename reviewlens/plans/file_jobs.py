@@ -19,9 +19,15 @@ from reviewlens.sources.tables import load_liker_pair_lines, load_review_lines,
 from reviewlens.schema import REVIEW_COLUMNS
 
 
-def ingest_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed review rows from every valid landed line, with file and line number."""
-    return lines.ingest_review_lines(load_review_lines(spark, data_dir))
+def ingest_review_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Typed review rows from every valid landed line, with file and line number.
+
+    Invalid lines are set aside with their reason in ``<output>/rejects``.
+    """
+    folder = run_folder(spark, "ingest-review-lines", output_dir)
+    landed = load_review_lines(spark, data_dir)
+    _set_aside(landed, folder, require_time=True)
+    return lines.ingest_review_lines(landed)
 
 
 def review_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,9 @@ Each job takes ``(spark, data_dir)`` and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reviewlens.functions import MONTH_FUNCTION, register_functions
 
 from reviewlens.operators import activity, affinity, quality
 from reviewlens.sources.tables import load_reviews
@@ -86,9 +89,16 @@ def new_reviewers_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.new_reviewers_per_month(reviews)
 
 def review_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review with its UTC calendar month."""
+    """Every review with its UTC calendar month.
+
+    Also registers ``review_month(t)``, the same bucketing as a SQL function,
+    and takes the month from it, so SQL and DataFrame analyses agree.
+    """
+    register_functions(spark)
     reviews = load_reviews(spark, data_dir)
-    return activity.review_months(reviews)
+    return reviews.select("id", "user_id", "product_id", "time",
+                          F.expr(f"{MONTH_FUNCTION}(time)").alias("month"))
+
 
 def invalid_review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review rows the monthly analyses skip, with what is missing."""
