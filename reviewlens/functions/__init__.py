@@ -6,6 +6,7 @@ from reviewlens.functions.columns import (
     format_list,
     format_number,
     label,
+    literal_pattern,
     local_datetime,
     present,
     quantize,
@@ -25,6 +26,7 @@ __all__ = [
     "format_list",
     "format_number",
     "label",
+    "literal_pattern",
     "local_datetime",
     "present",
     "quantize",

@@ -113,11 +113,12 @@ def split_fields(df, column: str, sep: str, names: list[str]):
 
     Missing fields become null and extra fields are ignored.
     """
-    parts = F.split(F.col(column), _regex_literal(sep), -1)
+    parts = F.split(F.col(column), literal_pattern(sep), -1)
     return df.select("*", *[field(parts, i).alias(n) for i, n in enumerate(names)])
 
 
-def _regex_literal(sep: str) -> str:
+def literal_pattern(sep: str) -> str:
+    """A regular expression matching ``sep`` literally."""
     return "".join("\\" + ch if ch in r".^$|?*+()[]{}\\" else ch for ch in sep)
 
 

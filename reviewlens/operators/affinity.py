@@ -218,6 +218,11 @@ def co_rater_pairs(reviews: DataFrame, min_score: int = 4,
     return co_raters(distinct_likes(reviews, min_score), block_size)
 
 
+def sort_pairs(pairs: DataFrame) -> DataFrame:
+    """Total order of user pairs: user1, then user2."""
+    return pairs.orderBy("user1", "user2")
+
+
 def similar_user_degree(pairs: DataFrame) -> DataFrame:
     """Per user in any pair: number of similar users and the largest overlap."""
     ends = pairs.select(F.col("user1").alias("user_id"), "n_common").unionByName(

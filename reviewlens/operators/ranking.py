@@ -25,6 +25,11 @@ def _names(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
+def ratings(reviews: DataFrame) -> DataFrame:
+    """The analytic columns of reviews: ``user_id, product_id, score, time``."""
+    return reviews.select("user_id", "product_id", "score", "time")
+
+
 def score_totals(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Mergeable totals per key: ``score_sum`` and ``n_reviews`` (both bigint).
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.functions import field, present, strict_int
+from reviewlens.functions import field, literal_pattern, present, strict_int
 from reviewlens.schema import REVIEW_COLUMNS
 
 TEXT_FIELDS = REVIEW_COLUMNS
@@ -125,6 +125,16 @@ def redelivered_review_lines(lines: DataFrame) -> DataFrame:
             .where(F.col("n_copies") >= 2))
 
 
+def explode_list(df: DataFrame, col: str, sep: str = "&", out: str = "item") -> DataFrame:
+    """One row per non-empty item of a ``sep``-delimited text column, other columns kept.
+
+    The empty item after a trailing separator yields nothing.
+    """
+    items = F.split(F.col(col), literal_pattern(sep), -1)
+    others = [c for c in df.columns if c != col]
+    return df.select(*others, F.explode(items).alias(out)).where(F.col(out) != "")
+
+
 def explode_liker_pair_lines(lines: DataFrame) -> DataFrame:
     """One row per pair piece of saved liker-pair lines: file, line, users, product.
 
@@ -138,10 +148,9 @@ def explode_liker_pair_lines(lines: DataFrame) -> DataFrame:
         F.substring_index(F.col("line"), "\t", 1).alias("pair_list"),
         F.expr("substring(line, instr(line, '\t') + 1)").alias("product_id"),
     )
-    pieces = whole.select("file_name", "line_no", "product_id",
-                          F.explode(F.split(F.col("pair_list"), "&", -1)).alias("piece"))
+    pieces = explode_list(whole, "pair_list", "&", out="piece")
     comma = F.instr(F.col("piece"), ",")
-    return pieces.where(F.col("piece") != "").select(
+    return pieces.select(
         "file_name", "line_no",
         F.when(comma > 0, F.expr("substring(piece, 1, instr(piece, ',') - 1)"))
         .otherwise(F.col("piece")).alias("user1"),
