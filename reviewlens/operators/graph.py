@@ -27,6 +27,27 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _partitioned(df: DataFrame, key: str) -> DataFrame:
+    """``df`` hash-partitioned by ``key`` and checkpointed with that partitioning.
+
+    Joining the stored edge list with the node table on ``key`` each round
+    then shuffles only the node side. An adaptive plan does not report its
+    partitioning, so the rows are first stored as they are, then
+    repartitioned and stored again with adaptive planning paused for that
+    one shuffle of stored rows.
+    """
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = _checkpoint(df)
+    key_conf = "spark.sql.adaptive.enabled"
+    previous = spark.conf.get(key_conf)
+    spark.conf.set(key_conf, "false")
+    try:
+        return stored.repartition(n, key).checkpoint(eager=True)
+    finally:
+        spark.conf.set(key_conf, previous)
+
+
 def connected_components(edges: DataFrame, a: str = "src", b: str = "dst",
                          max_rounds: int = 1000) -> DataFrame:
     """``(node, component)``: each node's component is its smallest node id.
@@ -35,7 +56,7 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst",
     smallest label among itself and its neighbours, then the label of its
     label. Rounds stop when no label changes.
     """
-    arcs = _checkpoint(undirected(edges, a, b))
+    arcs = _partitioned(undirected(edges, a, b), "dst")
     labels = _checkpoint(
         arcs.groupBy(F.col("src").alias("node"))
         .agg(F.least(F.min("dst"), F.first("src")).alias("label"))
@@ -60,7 +81,7 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst",
 
 
 def pagerank(edges: DataFrame, a: str = "src", b: str = "dst", damping: float = 0.85,
-             rel_tol: float = 1e-7, max_rounds: int = 2000, rounds_per_check: int = 10) -> DataFrame:
+             rel_tol: float = 5e-7, max_rounds: int = 2000, rounds_per_check: int = 10) -> DataFrame:
     """``(node, pagerank)`` of an undirected, unweighted graph; values sum to 1.
 
     Solves p(v) = (1 - d)/N + d * sum over neighbours u of p(u)/deg(u) by
@@ -79,7 +100,7 @@ def pagerank(edges: DataFrame, a: str = "src", b: str = "dst", damping: float =
     teleport = (1.0 - damping) / n_nodes
     stop_at = rel_tol * teleport * (1.0 - damping) / damping
     ranks = _checkpoint(degree.select("node", (F.col("deg") / F.lit(float(n_arcs))).alias("pagerank")))
-    spread = arcs.join(degree.withColumnRenamed("node", "src"), "src")
+    spread = _partitioned(arcs.join(degree.withColumnRenamed("node", "src"), "src"), "src")
 
     def step(current: DataFrame) -> DataFrame:
         inflow = (spread.join(current.withColumnRenamed("node", "src"), "src")
