@@ -23,6 +23,8 @@ DEFAULTS = {
     "top_per_month": {"k": 5},
     "top_per_user": {"k": 10},
     "user_pairs": {"min_score": 4, "min_common": 3, "block_size": DEFAULT_BLOCK_SIZE},
+    "blocked_likes": {"min_score": 4, "min_common": 3, "block_size": DEFAULT_BLOCK_SIZE},
+    "pairs_from_blocked_likes": {"min_common": 3},
 }
 
 

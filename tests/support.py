@@ -58,6 +58,8 @@ def assert_same_rows(df, sql: str, folder: str) -> None:
     got = spark_rows(df)
     want = duckdb_rows(sql, folder)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    missing = [r for r in want if r not in set(got)][:5]
-    extra = [r for r in got if r not in set(want)][:5]
-    assert got == want, f"missing {missing}; unexpected {extra}"
+    if got != want:
+        got_set, want_set = set(got), set(want)
+        missing = [r for r in want if r not in got_set][:5]
+        extra = [r for r in got if r not in want_set][:5]
+        raise AssertionError(f"missing {missing}; unexpected {extra}")
