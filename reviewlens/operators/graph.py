@@ -85,7 +85,7 @@ def pagerank(edges: DataFrame, a: str = "src", b: str = "dst", damping: float =
     """``(node, pagerank)`` of an undirected, unweighted graph; values sum to 1.
 
     Solves p(v) = (1 - d)/N + d * sum over neighbours u of p(u)/deg(u) by
-    power iteration from the degree distribution. Power iteration contracts
+    power iteration from the degree distribution. Power iteration shrinks
     the L1 error by ``d`` per round, so once a round moves the vector by
     delta the remaining error is at most ``delta * d / (1 - d)``; iteration
     stops when that bound is below ``rel_tol`` times the smallest possible

@@ -144,6 +144,17 @@ def top_products_per_user(reviews: DataFrame, k: int = 10, rounding: str = "floo
     return rank_averages(user_product_totals(reviews), "user_id", k, rounding, tiers)
 
 
+def top_products_per_year(reviews: DataFrame, k: int = 5, rounding: str = "floor") -> DataFrame:
+    """Products at each UTC calendar year's ``k`` best three-decimal averages, ties kept.
+
+    The yearly roll-up of :func:`top_products_per_month`: the same counted
+    rows and averages, grouped by the first four characters of the month.
+    """
+    counted = reviews.where(counted_review(need_time=True))
+    yearly = counted.select(F.substring(year_month("time"), 1, 4).alias("year"), "product_id", "score")
+    return rank_averages(score_totals(yearly, ["year", "product_id"]), "year", k, rounding)
+
+
 def nested_tiers_per_month(reviews: DataFrame, k: int = 5) -> DataFrame:
     """One row per month with its top tiers as an array in rank order."""
     return nest_tiers(top_products_per_month(reviews, k, tiers=True), "month")

@@ -60,6 +60,11 @@ def top_products_per_user_tiers(spark: SparkSession, data_dir: str, output_dir:
     return publish(spark, result, folder, {"report": lambda df: tier_lines(df, "user_id")})
 
 
+def top_products_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products at each year's five best truncated averages, as ranked rows."""
+    return ranking.top_products_per_year(load_reviews(spark, data_dir), k=5)
+
+
 def nested_tiers_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per month holding its top-five tiers in rank order."""
     return ranking.nested_tiers_per_month(load_reviews(spark, data_dir), k=5)
