@@ -2,7 +2,9 @@
 
 Stage one saves, per product, the pairs of its distinct likers (Parquet rows
 ``user1, user2, product_id``); stage two reads only that folder, so it can be
-rerun alone, with any threshold.
+rerun alone. Likers with fewer than ``min_common`` liked products cannot be
+in a qualifying pair and are left out of stage one, so a rerun of stage two
+is exact for ``min_common`` or any higher threshold.
 """
 
 from __future__ import annotations
@@ -41,7 +43,8 @@ def pairs_from_saved(spark: SparkSession, path: str, min_common: int = 3) -> Dat
 def similar_users_in_stages(spark: SparkSession, reviews: DataFrame, folder: str,
                             min_score: int = 4, min_common: int = 3) -> DataFrame:
     """Both stages over typed reviews; writes pair text lines and a sorted TSV export."""
-    stage_one = save_liker_pairs(spark, affinity.distinct_likes(reviews, min_score), folder)
+    likes = affinity.active_likers(affinity.distinct_likes(reviews, min_score), min_common)
+    stage_one = save_liker_pairs(spark, likes, folder)
     result = pairs_from_saved(spark, stage_one, min_common)
     return publish(spark, result, folder, {
         "text": pair_lines,

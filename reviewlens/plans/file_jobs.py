@@ -8,6 +8,7 @@ lines aside with their reason, and writes its text outputs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlens.operators import affinity, ranking
 from reviewlens.plans.affinity_jobs import similar_users_in_stages
@@ -25,9 +26,9 @@ def ingest_review_lines(spark: SparkSession, data_dir: str, output_dir: str | No
     Invalid lines are set aside with their reason in ``<output>/rejects``.
     """
     folder = run_folder(spark, "ingest-review-lines", output_dir)
-    landed = load_review_lines(spark, data_dir)
-    _set_aside(landed, folder, require_time=True)
-    return lines.ingest_review_lines(landed)
+    parse_once(spark, load_review_lines(spark, data_dir), folder, require_time=True)
+    stored = spark.read.parquet(f"{folder}/parsed")
+    return stored.where(F.col("reason").isNull()).select("file_name", "line_no", *REVIEW_COLUMNS)
 
 
 def review_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,16 +66,31 @@ def append_review_lines_to_reviews(spark: SparkSession, data_dir: str) -> DataFr
     return spark.table(table).select(*REVIEW_COLUMNS)
 
 
-def _set_aside(landed: DataFrame, folder: str, require_time: bool) -> None:
-    lines.review_line_rejects(landed, require_time).write.parquet(f"{folder}/rejects")
+def parse_once(spark: SparkSession, landed: DataFrame, folder: str,
+               require_time: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Parse landed lines a single time; return (valid typed reviews, rejects).
+
+    Every line is parsed and stored once under ``<folder>/parsed`` with its
+    typed fields and reason (the raw text is kept only for rejected lines),
+    so the quarantine and every later step read stored columns instead of
+    splitting the text again. The rejects are written to ``<folder>/rejects``.
+    """
+    parsed = lines.parse_review_lines(landed, require_time)
+    bad = F.col("reason").isNotNull()
+    stored_path = f"{folder}/parsed"
+    parsed.select("file_name", "line_no", *lines.typed_fields(), "reason",
+                  F.when(bad, F.col("line")).alias("line")).write.parquet(stored_path)
+    stored = spark.read.parquet(stored_path)
+    rejects = stored.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
+    rejects.write.parquet(f"{folder}/rejects")
+    valid = stored.where(F.col("reason").isNull()).select(*REVIEW_COLUMNS)
+    return valid, spark.read.parquet(f"{folder}/rejects")
 
 
 def top_products_per_month_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monthly top five from landed lines to 'month product_id<TAB>avg_score' files."""
     folder = run_folder(spark, "top-products-per-month-from-files", output_dir)
-    landed = load_review_lines(spark, data_dir)
-    _set_aside(landed, folder, require_time=True)
-    reviews = lines.typed_reviews(landed, on_bad="drop")
+    reviews, _ = parse_once(spark, load_review_lines(spark, data_dir), folder, require_time=True)
     result = ranking.top_products_per_month(reviews, k=5)
     return publish(spark, result, folder, {"text": lambda df: ranked_lines(df, "month")})
 
@@ -85,9 +101,7 @@ def top_products_per_user_from_files(spark: SparkSession, data_dir: str, output_
     Time is unused here, so a line with a bad time still counts.
     """
     folder = run_folder(spark, "top-products-per-user-from-files", output_dir)
-    landed = load_review_lines(spark, data_dir)
-    _set_aside(landed, folder, require_time=False)
-    reviews = lines.typed_reviews(landed, on_bad="drop", require_time=False)
+    reviews, _ = parse_once(spark, load_review_lines(spark, data_dir), folder, require_time=False)
     result = ranking.top_products_per_user(reviews, k=10)
     return publish(spark, result, folder, {"text": lambda df: ranked_lines(df, "user_id")})
 
@@ -95,9 +109,7 @@ def top_products_per_user_from_files(spark: SparkSession, data_dir: str, output_
 def similar_users_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The two-stage similar-users job from landed lines to pair text files."""
     folder = run_folder(spark, "similar-users-from-files", output_dir)
-    landed = load_review_lines(spark, data_dir)
-    _set_aside(landed, folder, require_time=False)
-    reviews = lines.typed_reviews(landed, on_bad="drop", require_time=False)
+    reviews, _ = parse_once(spark, load_review_lines(spark, data_dir), folder, require_time=False)
     return similar_users_in_stages(spark, reviews, folder)
 
 
