@@ -28,6 +28,10 @@ from reviewlens.sources import catalog, lines
 from reviewlens.streaming.ledger import BatchLedger
 
 Handler = Callable[[DataFrame, int], None]
+Merge = Callable[[DataFrame], DataFrame]
+
+# Batches between compactions of a job's stored partial results.
+COMPACT_EVERY = 100
 
 
 def review_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -62,7 +66,25 @@ def run(stream: DataFrame, handler: Handler, checkpoint: str, available_now: boo
     return writer.start()
 
 
-def _partials(ledger: BatchLedger, outputs: Callable[[DataFrame], dict[str, DataFrame]]) -> Handler:
+def _compact(ledger: BatchLedger, batch_id: int, every: int, merges: dict[str, tuple[str, Merge]]) -> None:
+    if every and (batch_id + 1) % every == 0:
+        for name, (schema, merge) in merges.items():
+            ledger.compact(name, schema, merge, upto=batch_id)
+
+
+def _sum_by(*keys: str) -> Merge:
+    def merge(df: DataFrame) -> DataFrame:
+        values = [c for c in df.columns if c not in keys]
+        return df.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
+    return merge
+
+
+def _distinct(df: DataFrame) -> DataFrame:
+    return df.distinct()
+
+
+def _partials(ledger: BatchLedger, outputs: Callable[[DataFrame], dict[str, DataFrame]],
+              merges: dict[str, tuple[str, Merge]], every: int) -> Handler:
     def handle(batch: DataFrame, batch_id: int) -> None:
         attempt = ledger.attempt()
         batch.persist()
@@ -72,24 +94,29 @@ def _partials(ledger: BatchLedger, outputs: Callable[[DataFrame], dict[str, Data
         finally:
             batch.unpersist()
         ledger.commit(batch_id, attempt)
+        _compact(ledger, batch_id, every, merges)
     return handle
 
 
 # Per user and product: review counts and score sums.
 
-def start_user_product_averages(stream: DataFrame, state: str, checkpoint: str, **kw) -> StreamingQuery:
+USER_TOTALS = "user_id string, product_id string, score_sum bigint, n_reviews bigint"
+
+
+def start_user_product_averages(stream: DataFrame, state: str, checkpoint: str,
+                                compact_every: int = COMPACT_EVERY, **kw) -> StreamingQuery:
     """Keep per (user, product) counts and sums of counted reviews."""
     ledger = BatchLedger(stream.sparkSession, state)
 
     def outputs(batch: DataFrame) -> dict[str, DataFrame]:
         return {"totals": ranking.user_product_totals(batch)}
-    return run(stream, _partials(ledger, outputs), checkpoint, **kw)
+    merges = {"totals": (USER_TOTALS, _sum_by("user_id", "product_id"))}
+    return run(stream, _partials(ledger, outputs, merges, compact_every), checkpoint, **kw)
 
 
 def current_user_product_averages(spark: SparkSession, state: str) -> DataFrame:
     """Counts, sums and both averages per (user, product) over committed batches."""
-    parts = BatchLedger(spark, state).read(
-        "totals", "user_id string, product_id string, score_sum bigint, n_reviews bigint")
+    parts = BatchLedger(spark, state).read("totals", USER_TOTALS)
     totals = parts.groupBy("user_id", "product_id").agg(
         F.sum("score_sum").alias("score_sum"), F.sum("n_reviews").alias("n_reviews"))
     return ranking.averages_table(totals, ["user_id", "product_id"])
@@ -97,19 +124,23 @@ def current_user_product_averages(spark: SparkSession, state: str) -> DataFrame:
 
 # Per month and product: the monthly top five.
 
-def start_top_products_per_month(stream: DataFrame, state: str, checkpoint: str, **kw) -> StreamingQuery:
+MONTH_TOTALS = "month string, product_id string, score_sum bigint, n_reviews bigint"
+
+
+def start_top_products_per_month(stream: DataFrame, state: str, checkpoint: str,
+                                 compact_every: int = COMPACT_EVERY, **kw) -> StreamingQuery:
     """Keep per (month, product) counts and sums of counted reviews."""
     ledger = BatchLedger(stream.sparkSession, state)
 
     def outputs(batch: DataFrame) -> dict[str, DataFrame]:
         return {"totals": ranking.month_product_totals(batch)}
-    return run(stream, _partials(ledger, outputs), checkpoint, **kw)
+    merges = {"totals": (MONTH_TOTALS, _sum_by("month", "product_id"))}
+    return run(stream, _partials(ledger, outputs, merges, compact_every), checkpoint, **kw)
 
 
 def current_top_products_per_month(spark: SparkSession, state: str, k: int = 5) -> DataFrame:
     """The monthly top ``k`` truncated averages over committed batches, ties kept."""
-    parts = BatchLedger(spark, state).read(
-        "totals", "month string, product_id string, score_sum bigint, n_reviews bigint")
+    parts = BatchLedger(spark, state).read("totals", MONTH_TOTALS)
     totals = parts.groupBy("month", "product_id").agg(
         F.sum("score_sum").alias("score_sum"), F.sum("n_reviews").alias("n_reviews"))
     return ranking.rank_averages(totals, "month", k, "floor", tiers=False)
@@ -117,8 +148,11 @@ def current_top_products_per_month(spark: SparkSession, state: str, k: int = 5)
 
 # Per month: volume, distinct reviewers and products, likes.
 
-def start_monthly_review_volume(stream: DataFrame, state: str, checkpoint: str,
-                                min_score: int = 4, **kw) -> StreamingQuery:
+VOLUME_TOTALS = "month string, n_reviews bigint, score_sum bigint, n_liked bigint"
+
+
+def start_monthly_review_volume(stream: DataFrame, state: str, checkpoint: str, min_score: int = 4,
+                                compact_every: int = COMPACT_EVERY, **kw) -> StreamingQuery:
     """Keep monthly totals and the distinct (month, user) and (month, product) keys."""
     ledger = BatchLedger(stream.sparkSession, state)
 
@@ -132,13 +166,18 @@ def start_monthly_review_volume(stream: DataFrame, state: str, checkpoint: str,
             "users": m.select("month", "user_id").distinct(),
             "products": m.select("month", "product_id").distinct(),
         }
-    return run(stream, _partials(ledger, outputs), checkpoint, **kw)
+    merges = {
+        "totals": (VOLUME_TOTALS, _sum_by("month")),
+        "users": ("month string, user_id string", _distinct),
+        "products": ("month string, product_id string", _distinct),
+    }
+    return run(stream, _partials(ledger, outputs, merges, compact_every), checkpoint, **kw)
 
 
 def current_monthly_review_volume(spark: SparkSession, state: str) -> DataFrame:
     """Per month over committed batches: reviews, reviewers, products, likes, mean score."""
     ledger = BatchLedger(spark, state)
-    totals = ledger.read("totals", "month string, n_reviews bigint, score_sum bigint, n_liked bigint").groupBy(
+    totals = ledger.read("totals", VOLUME_TOTALS).groupBy(
         "month").agg(F.sum("n_reviews").alias("n_reviews"), F.sum("score_sum").alias("score_sum"),
                      F.sum("n_liked").alias("n_liked"))
     users = ledger.read("users", "month string, user_id string").distinct().groupBy("month").agg(
@@ -157,7 +196,8 @@ TRIPLES_SCHEMA = "user1 string, user2 string, product_id string"
 
 
 def start_similar_users(stream: DataFrame, state: str, checkpoint: str, min_score: int = 4,
-                        block_size: int = affinity.DEFAULT_BLOCK_SIZE, **kw) -> StreamingQuery:
+                        block_size: int = affinity.DEFAULT_BLOCK_SIZE,
+                        compact_every: int = COMPACT_EVERY, **kw) -> StreamingQuery:
     """Keep every like seen and every (pair, product) it completes.
 
     A batch keeps only likes not seen in earlier batches, pairs them with
@@ -182,6 +222,10 @@ def start_similar_users(stream: DataFrame, state: str, checkpoint: str, min_scor
         finally:
             new.unpersist()
         ledger.commit(batch_id, attempt)
+        _compact(ledger, batch_id, compact_every, merges)
+
+    # Each like and each (pair, product) is stored once, so a snapshot is their union.
+    merges = {"likes": (LIKES_SCHEMA, _distinct), "triples": (TRIPLES_SCHEMA, _distinct)}
     return run(stream, handle, checkpoint, **kw)
 
 
