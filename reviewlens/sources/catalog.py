@@ -126,6 +126,29 @@ def create_rejects_table(spark: SparkSession, name: str, location: str | None =
     return name
 
 
+def append_review_files(spark: SparkSession, paths, table: str, quarantine: str | None = None) -> DataFrame:
+    """Append the valid lines of landed tab-separated files to ``table`` (see :func:`append_landed_lines`)."""
+    from reviewlens.sources.text import read_landed_files
+
+    return append_landed_lines(spark, read_landed_files(spark, paths), table, quarantine)
+
+
+def declare_review_text_table(spark: SparkSession, name: str, location: str) -> str:
+    """Declare a ten-text-column catalog table over tab-separated files at ``location``.
+
+    Fields are taken by position with no quoting or escaping; short lines
+    get nulls and extra fields are dropped. The delimited-text reader skips
+    blank lines; use :func:`declare_lines_table` to keep every line.
+    """
+    columns = ", ".join(f"{c} STRING" for c in REVIEW_COLUMNS)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({columns}) USING csv "
+        f"OPTIONS (sep '\\t', quote '', escape '', header 'false', mode 'PERMISSIVE') "
+        f"LOCATION '{location}'"
+    )
+    return name
+
+
 def declare_lines_table(spark: SparkSession, name: str, location: str | None = None) -> str:
     """Declare a table of landed lines as ten text columns, if absent."""
     spark.sql(

@@ -11,7 +11,6 @@ from reviewlens.operators import affinity, ranking
 from reviewlens.plans import affinity_jobs, file_jobs, ranking_jobs, sql_jobs
 from reviewlens.plans.sql_analyses import run_sql
 from reviewlens.session import fresh_name
-from reviewlens.sinks import text as sinks
 from reviewlens.sources import catalog, lines
 from reviewlens.sources.tables import load_review_lines, load_reviews
 from reviewlens.sources.text import read_key_value, read_landed_files, read_reviews
@@ -178,3 +177,20 @@ def test_lines_table_appends_only_new_files(spark):
     total = catalog.append_lines_table(spark, landed, table)
     assert total.count() == landed.count()
     assert spark_rows(total) == spark_rows(file_jobs.review_lines_as_table(spark, folder))
+
+
+def test_text_table_and_file_append(spark):
+    folder = tempfile.mkdtemp(prefix="tsv-", dir="/tmp")
+    with open(os.path.join(folder, "reviews-000.tsv"), "w", newline="") as f:
+        f.write("\n".join(LINES) + "\n")
+    table = catalog.declare_review_text_table(spark, fresh_name("reviews_text"), folder)
+    rows = spark.table(table).collect()
+    assert len(rows) == len([line for line in LINES if line])
+    quoted = [r for r in rows if r.id == "2"][0]
+    assert quoted.profile_name == '"Bob' and quoted.text == "Fine"
+    long_line = [r for r in rows if r.id == "4"][0]
+    assert long_line.text == "t"
+    typed = catalog.create_reviews_table(spark, fresh_name("reviews"))
+    once = catalog.append_review_files(spark, folder, typed).count()
+    again = catalog.append_review_files(spark, folder, typed).count()
+    assert once == again == 4
