@@ -149,3 +149,24 @@ def test_tiers_explode_to_ranked_rows(spark):
     assert exploded == as_set(ranking.top_products_per_month(df, k=2), "month", "product_id", "avg_score", "rank")
     nested = ranking.nest_tiers(tiers, "month").where("month = '200001'").first().tiers
     assert [t.rank for t in nested] == [1, 2] and nested[0].product_ids == ["A", "B"]
+
+
+def test_distinct_pairs_are_contained_in_row_pairs(spark):
+    import os
+
+    from reviewlens.sources.tables import load_reviews
+
+    df = load_reviews(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    distinct = as_set(affinity.similar_users(df), "user1", "user2")
+    bag = {(r.user1, r.user2): r.n_common for r in affinity.similar_users(df, distinct=False).collect()}
+    assert distinct <= set(bag)
+    assert len(bag) > len(distinct)
+
+
+def test_sorts_give_total_orders(spark):
+    df = reviews(spark, SMALL)
+    ranked = ranking.sort_ranking(ranking.top_products_per_month(df, k=3), "month").collect()
+    keys = [(r.month, -r.avg_score, r.product_id) for r in ranked]
+    assert keys == sorted(keys)
+    pairs = affinity.sort_pairs(affinity.user_pair_overlap(df)).collect()
+    assert [(r.user1, r.user2) for r in pairs] == sorted((r.user1, r.user2) for r in pairs)
