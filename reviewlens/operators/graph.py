@@ -27,10 +27,15 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _partitioned(df: DataFrame, key: str) -> DataFrame:
-    """``df`` hash-partitioned by ``key`` and checkpointed with that partitioning.
+# Arcs of one node per salted key: a node with more arcs is spread over
+# ceil(degree / ARC_BLOCK) keys, so a hub never puts all its arcs in one task.
+ARC_BLOCK = 1 << 16
 
-    Joining the stored edge list with the node table on ``key`` each round
+
+def _partitioned(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` hash-partitioned by ``keys`` and checkpointed with that partitioning.
+
+    Joining the stored edge list with the node table on ``keys`` each round
     then shuffles only the node side. An adaptive plan does not report its
     partitioning, so the rows are first stored as they are, then
     repartitioned and stored again with adaptive planning paused for that
@@ -43,32 +48,56 @@ def _partitioned(df: DataFrame, key: str) -> DataFrame:
     previous = spark.conf.get(key_conf)
     spark.conf.set(key_conf, "false")
     try:
-        return stored.repartition(n, key).checkpoint(eager=True)
+        return stored.repartition(n, *keys).checkpoint(eager=True)
     finally:
         spark.conf.set(key_conf, previous)
 
 
+def _salted(arcs: DataFrame, key: str, other: str, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """Arcs with a ``salt`` spreading each ``key`` node over ceil(degree / block) keys.
+
+    Returns the arcs, stored partitioned by (``key``, salt) and carrying the
+    ``other`` end's salt count as ``other_salts``, and the ``(node, n_salts)``
+    table. Node tables carry ``n_salts`` from round to round, so replicating
+    a node's value once per salt needs no join.
+    """
+    salts = _checkpoint(arcs.groupBy(F.col(key).alias("node")).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias("n_salts")))
+    salted = (arcs.join(salts.withColumnRenamed("node", key), key)
+              .withColumn("salt", F.pmod(F.xxhash64(other), F.col("n_salts")).cast("int"))
+              .drop("n_salts")
+              .join(salts.select(F.col("node").alias(other), F.col("n_salts").alias("other_salts")), other))
+    return _partitioned(salted, key, "salt"), salts
+
+
+def _replicated(values: DataFrame, key: str) -> DataFrame:
+    """Node values keyed (``key``, salt): one copy per salt of the node."""
+    rest = [c for c in values.columns if c not in ("node", "n_salts")]
+    return values.select(
+        F.col("node").alias(key), F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt"), *rest)
+
+
 def connected_components(edges: DataFrame, a: str = "src", b: str = "dst",
-                         max_rounds: int = 1000) -> DataFrame:
+                         max_rounds: int = 1000, block_size: int = ARC_BLOCK) -> DataFrame:
     """``(node, component)``: each node's component is its smallest node id.
 
     Min-label propagation with pointer jumping: every round a node takes the
     smallest label among itself and its neighbours, then the label of its
     label. Rounds stop when no label changes.
     """
-    arcs = _partitioned(undirected(edges, a, b), "dst")
+    arcs, salts = _salted(_checkpoint(undirected(edges, a, b)), "dst", "src", block_size)
     labels = _checkpoint(
         arcs.groupBy(F.col("src").alias("node"))
-        .agg(F.least(F.min("dst"), F.first("src")).alias("label"))
+        .agg(F.least(F.min("dst"), F.first("src")).alias("label"), F.first("other_salts").alias("n_salts"))
     )
     for _ in range(max_rounds):
-        offered = (arcs.join(labels.withColumnRenamed("node", "dst"), "dst")
+        offered = (arcs.join(_replicated(labels, "dst"), ["dst", "salt"])
                    .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("offer")))
         spread = (labels.join(offered, "node", "left")
-                  .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")))
+                  .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"), "n_salts"))
         parents = spread.select(F.col("node").alias("label"), F.col("label").alias("grand"))
         jumped = spread.join(parents, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label"))
+            "node", F.least("label", F.coalesce("grand", "label")).alias("label"), "n_salts")
         jumped = _checkpoint(jumped)
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
@@ -81,7 +110,8 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst",
 
 
 def pagerank(edges: DataFrame, a: str = "src", b: str = "dst", damping: float = 0.85,
-             rel_tol: float = 5e-7, max_rounds: int = 2000, rounds_per_check: int = 10) -> DataFrame:
+             rel_tol: float = 5e-7, max_rounds: int = 2000, rounds_per_check: int = 10,
+             block_size: int = ARC_BLOCK) -> DataFrame:
     """``(node, pagerank)`` of an undirected, unweighted graph; values sum to 1.
 
     Solves p(v) = (1 - d)/N + d * sum over neighbours u of p(u)/deg(u) by
@@ -99,23 +129,27 @@ def pagerank(edges: DataFrame, a: str = "src", b: str = "dst", damping: float =
         return degree.select("node", F.lit(0.0).alias("pagerank"))
     teleport = (1.0 - damping) / n_nodes
     stop_at = rel_tol * teleport * (1.0 - damping) / damping
-    ranks = _checkpoint(degree.select("node", (F.col("deg") / F.lit(float(n_arcs))).alias("pagerank")))
-    spread = _partitioned(arcs.join(degree.withColumnRenamed("node", "src"), "src"), "src")
+    spread, salts = _salted(arcs.join(degree.withColumnRenamed("node", "src"), "src"), "src", "dst", block_size)
+    ranks = _checkpoint(degree.join(salts, "node").select(
+        "node", (F.col("deg") / F.lit(float(n_arcs))).alias("pagerank"), "n_salts"))
 
     def step(current: DataFrame) -> DataFrame:
-        inflow = (spread.join(current.withColumnRenamed("node", "src"), "src")
+        inflow = (spread.join(_replicated(current, "src"), ["src", "salt"])
                   .groupBy(F.col("dst").alias("node"))
-                  .agg(F.sum(F.col("pagerank") / F.col("deg")).alias("inflow")))
-        return inflow.select("node", (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("pagerank"))
+                  .agg(F.sum(F.col("pagerank") / F.col("deg")).alias("inflow"),
+                       F.first("other_salts").alias("n_salts")))
+        return inflow.select("node", (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("pagerank"),
+                             "n_salts")
 
     rounds = 0
     while rounds < max_rounds:
         for _ in range(rounds_per_check - 1):
             ranks = step(ranks)
-        paired = _checkpoint(step(ranks).join(ranks.withColumnRenamed("pagerank", "before"), "node"))
+        paired = _checkpoint(step(ranks).join(
+            ranks.select("node", F.col("pagerank").alias("before")), "node"))
         rounds += rounds_per_check
         delta = paired.agg(F.sum(F.abs(F.col("pagerank") - F.col("before")))).first()[0] or 0.0
-        ranks = paired.select("node", "pagerank")
+        ranks = paired.select("node", "pagerank", "n_salts")
         if delta <= stop_at:
-            return ranks
+            return ranks.select("node", "pagerank")
     raise RuntimeError(f"pagerank did not converge in {max_rounds} rounds")

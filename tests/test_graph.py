@@ -73,3 +73,16 @@ def test_pagerank_matches_linear_solve(spark):
     worst = max(abs(got[u] - exact[index[u]]) / exact[index[u]] for u in nodes)
     assert worst < 1e-6
     assert abs(sum(got.values()) - 1.0) < 1e-9
+
+
+def test_salting_hub_nodes_changes_nothing(spark):
+    # Made-up hub: one node linked to 40 others, plus a chain, so small blocks salt the hub.
+    edges = [("h", f"n{i:02d}") for i in range(40)] + [("n00", "x"), ("x", "y"), ("p", "q")]
+    df = spark.createDataFrame(edges, "src string, dst string")
+    plain = {r.node: r.component for r in graph.connected_components(df).collect()}
+    salted = {r.node: r.component for r in graph.connected_components(df, block_size=3).collect()}
+    assert plain == salted and plain["y"] == "h" and plain["q"] == "p"
+    ranks = {r.node: r.pagerank for r in graph.pagerank(df).collect()}
+    salted_ranks = {r.node: r.pagerank for r in graph.pagerank(df, block_size=3).collect()}
+    assert set(ranks) == set(salted_ranks)
+    assert max(abs(ranks[k] - salted_ranks[k]) / ranks[k] for k in ranks) < 1e-6
