@@ -80,9 +80,13 @@ def top_k_with_ties(df: DataFrame, group: str | Sequence[str], value: str, k: in
 def to_tiers(ranked: DataFrame, group: str, item: str = "product_id",
              value: str = "avg_score", rank_col: str = "rank",
              items_col: str = "product_ids") -> DataFrame:
-    """One row per (group, rank): the tier's value and its sorted items."""
+    """One row per (group, rank): the tier's value and its sorted items.
+
+    Ranked rows hold each (group, item) once, so a plain list needs no
+    de-duplication.
+    """
     return ranked.groupBy(group, value, rank_col).agg(
-        F.sort_array(F.collect_set(item)).alias(items_col)
+        F.sort_array(F.collect_list(item)).alias(items_col)
     ).select(group, value, rank_col, items_col)
 
 
