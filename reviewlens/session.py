@@ -29,20 +29,27 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     )
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and stored intermediate results.
 
-    When the setting is absent and Spark runs in local mode, a fresh folder
-    under the system temporary directory takes its place; on a cluster the
-    setting is required, since executors must share the folder.
+    It is ``spark.checkpoint.dir`` when set, else the context's checkpoint
+    folder. When neither is set and Spark runs in local mode, a fresh folder
+    under the system temporary directory becomes the context's checkpoint
+    folder; on a cluster the setting is required, since executors must share
+    the folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
     sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or _LOCAL_ROOTS.get(sc.applicationId)
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="reviewlens-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        root = sc.getCheckpointDir()
+        if not root:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
+            root = tempfile.mkdtemp(prefix="reviewlens-")
+        _LOCAL_ROOTS[sc.applicationId] = root
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
