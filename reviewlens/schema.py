@@ -22,20 +22,8 @@ REVIEWS = T.StructType([
     T.StructField("text", T.StringType()),
 ])
 
-# The same ten fields as text, the way delimited review files declare them.
-REVIEWS_AS_TEXT = T.StructType([T.StructField(c, T.StringType()) for c in REVIEW_COLUMNS])
-
 LINES = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.LongType()),
     T.StructField("line", T.StringType()),
 ])
-
-RANKED_ROWS = "{group} string, product_id string, avg_score double, rank bigint"
-RANKED_TIERS = "{group} string, avg_score double, rank bigint, product_ids array<string>"
-USER_PAIRS = T.StructType([
-    T.StructField("user1", T.StringType()),
-    T.StructField("user2", T.StringType()),
-    T.StructField("n_common", T.LongType()),
-    T.StructField("product_ids", T.ArrayType(T.StringType())),
-])
