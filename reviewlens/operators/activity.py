@@ -106,6 +106,25 @@ def product_review_stats(reviews: DataFrame) -> DataFrame:
     )
 
 
+def helpful_reviews_per_product(reviews: DataFrame) -> DataFrame:
+    """Per product: reviews, reviews with votes, helpful and total votes, helpful share.
+
+    Votes are summed as given (a helpful count may exceed its total); reviews
+    with a null count add nothing to that sum. ``helpful_share`` is helpful
+    over total votes, null when the product has no votes.
+    """
+    counted = reviews.where(counted_review(need_time=False))
+    helpful = F.sum(F.col("helpful_num").cast("long"))
+    total = F.sum(F.col("helpful_den").cast("long"))
+    return counted.groupBy("product_id").agg(
+        _n().alias("n_reviews"),
+        F.count(F.when(F.col("helpful_den") > 0, 1)).alias("n_voted"),
+        F.coalesce(helpful, F.lit(0)).alias("helpful_votes"),
+        F.coalesce(total, F.lit(0)).alias("total_votes"),
+        F.when(total > 0, helpful / total).alias("helpful_share"),
+    )
+
+
 def user_review_stats(reviews: DataFrame, min_score: int = 4) -> DataFrame:
     """Per user: reviews, products, liked products, mean score, time span."""
     counted = reviews.where(counted_review(need_time=False))

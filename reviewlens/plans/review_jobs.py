@@ -73,6 +73,12 @@ def product_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = load_reviews(spark, data_dir)
     return activity.product_review_stats(reviews)
 
+def helpful_reviews_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product helpfulness votes and the helpful share."""
+    reviews = load_reviews(spark, data_dir)
+    return activity.helpful_reviews_per_product(reviews)
+
+
 def user_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user review statistics."""
     reviews = load_reviews(spark, data_dir)
