@@ -173,9 +173,12 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder and point table ``name`` at it.
 
     The previous version's catalog entry is dropped (``DROP TABLE IF
-    EXISTS`` on an external table keeps its files). Returns a scan of the
-    table, so later steps read the stored rows instead of recomputing them.
+    EXISTS`` on an external table keeps its files); a managed table or a
+    view of that name is never replaced. Returns a scan of the table, so
+    later steps read the stored rows instead of recomputing them.
     """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} exists and is not an external table; it is left as it is")
     location = scratch_path(spark, f"table-{name.replace('.', '-')}")
     df.write.parquet(location)
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")

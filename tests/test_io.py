@@ -194,3 +194,14 @@ def test_text_table_and_file_append(spark):
     once = catalog.append_review_files(spark, folder, typed).count()
     again = catalog.append_review_files(spark, folder, typed).count()
     assert once == again == 4
+
+
+def test_materialize_never_replaces_a_managed_table_or_view(spark):
+    name = fresh_name("kept")
+    spark.range(3).createOrReplaceTempView(name)
+    with pytest.raises(ValueError):
+        catalog.materialize(spark, spark.range(5), name)
+    assert spark.table(name).count() == 3
+    external = fresh_name("replaced")
+    catalog.materialize(spark, spark.range(2), external)
+    assert catalog.materialize(spark, spark.range(4), external).count() == 4
