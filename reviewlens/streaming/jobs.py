@@ -210,13 +210,17 @@ def start_similar_users(stream: DataFrame, state: str, checkpoint: str, min_scor
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         attempt = ledger.attempt()
-        seen = ledger.read("likes", LIKES_SCHEMA, before_batch=batch_id)
-        new = affinity.distinct_likes(batch, min_score).join(seen, ["product_id", "user_id"], "left_anti")
-        new = new.persist()
+        likes = affinity.distinct_likes(batch, min_score)
+        # Only earlier likes of the products in this batch matter; the semi-join
+        # against the batch's (small) product set keeps the rest of the state
+        # out of every shuffle.
+        seen = ledger.read("likes", LIKES_SCHEMA, before_batch=batch_id).join(
+            likes.select("product_id").distinct(), "product_id", "left_semi")
+        new = likes.join(seen, ["product_id", "user_id"], "left_anti").persist()
         try:
             among_new = affinity.co_raters(new, block_size)
-            with_old = affinity.pairs_between(new, seen.join(new.select("product_id").distinct(), "product_id"),
-                                              block_size)
+            with_old = affinity.pairs_between(
+                new, seen.join(new.select("product_id").distinct(), "product_id", "left_semi"), block_size)
             ledger.write(new, "likes", batch_id, attempt)
             ledger.write(among_new.unionByName(with_old), "triples", batch_id, attempt)
         finally:
