@@ -210,6 +210,7 @@ def start_similar_users(stream: DataFrame, state: str, checkpoint: str, min_scor
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         attempt = ledger.attempt()
+        batch.persist()
         likes = affinity.distinct_likes(batch, min_score)
         # Only earlier likes of the products in this batch matter; the semi-join
         # against the batch's (small) product set keeps the rest of the state
@@ -225,6 +226,7 @@ def start_similar_users(stream: DataFrame, state: str, checkpoint: str, min_scor
             ledger.write(among_new.unionByName(with_old), "triples", batch_id, attempt)
         finally:
             new.unpersist()
+            batch.unpersist()
         ledger.commit(batch_id, attempt)
         _compact(ledger, batch_id, compact_every, merges)
 
