@@ -93,15 +93,21 @@ def append_landed_lines(spark: SparkSession, lines: DataFrame, table: str,
     ledger = _ensure_ledger(spark, table)
     done = spark.table(ledger).select(F.col("load_id").alias("file_name"))
     pending = lines.join(done, "file_name", "left_anti")
-    parsed = parse_review_lines(pending)
+    # Parse once into a stored copy; the raw text is kept only for rejected lines.
+    parsed_path = scratch_path(spark, "landed-parse")
+    bad = F.col("reason").isNotNull()
+    (parse_review_lines(pending)
+     .select("file_name", "line_no", *typed_fields(), "reason", F.when(bad, F.col("line")).alias("line"))
+     .write.parquet(parsed_path))
+    parsed = spark.read.parquet(parsed_path)
     valid = parsed.where(F.col("reason").isNull()).select(
-        *typed_fields(), F.col("file_name").alias("load_id"))
+        *REVIEW_COLUMNS, F.col("file_name").alias("load_id"))
     overwrite_partitions(valid, table)
     if quarantine:
         (parsed.where(F.col("reason").isNotNull())
          .select("file_name", "line_no", "line", "reason")
          .write.mode("append").parquet(quarantine))
-    loaded = pending.groupBy(F.col("file_name").alias("load_id")).agg(F.count(F.lit(1)).alias("n_rows"))
+    loaded = parsed.groupBy(F.col("file_name").alias("load_id")).agg(F.count(F.lit(1)).alias("n_rows"))
     loaded.write.mode("append").insertInto(ledger)
     return spark.table(table)
 
