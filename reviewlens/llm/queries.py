@@ -11,7 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import decontamination, exact_dedup, personal_data, secrets, token_counts
+from reviewlens.llm import (
+    decontamination,
+    exact_dedup,
+    mixing,
+    personal_data,
+    quality,
+    secrets,
+    shingle_join,
+    token_counts,
+    token_files,
+    toxicity,
+)
+from reviewlens.session import scratch_path
 from reviewlens.sources.tables import load_table
 
 
@@ -67,3 +79,54 @@ def documents_benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("found.item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("found.item_ids", ","), 256).alias("items_sha256"),
         (F.size("found.hit_words") > 0).alias("contaminated"))
+
+
+def documents_mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes, at weights 5, 2 and 1 in turn."""
+    docs = load_table(spark, sf_dir, "documents").select("doc_id", "source", "text")
+    taken = mixing.with_copies(docs, mixing.plan_mix(docs)).withColumn("size", mixing.n_words("text"))
+    return taken.select("doc_id", "size", "_mix.source_size", "_mix.target",
+                        (F.col("_mix.copies") * F.col("size")).alias("taken"))
+
+
+def token_file_digests(spark: SparkSession, docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Write the documents' token files to a new folder, read them back, and sum up every document."""
+    path = scratch_path(spark, "tokens")
+    token_files.write_token_files(docs, path, tokenizer_path or default_tokenizer())
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def documents_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place, length and checksum of every document in the token files."""
+    return token_file_digests(spark, load_table(spark, sf_dir, "documents"))
+
+
+def _held_out(id_col: str = "doc_id"):
+    """A third of all ids, by checksum; their labels are kept for testing."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A model that has seen no held-out label."""
+    return toxicity.train(docs, labels.where(~_held_out()))
+
+
+def documents_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A toxicity score for every document; 0.7 and above is toxic."""
+    docs = load_table(spark, sf_dir, "documents")
+    score = toxicity.toxicity_scorer(toxicity_model(docs, load_table(spark, sf_dir, "labels")))
+    scored = docs.select("doc_id", _held_out().alias("held_out"), score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def documents_similar_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents linked by a similarity of 0.9 or more over three-word shingles."""
+    return shingle_join.link_documents(load_table(spark, sf_dir, "documents"), size=3, percent=90)
+
+
+def documents_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quality score for every document, learned without labels; 0.5 and above is kept."""
+    docs = load_table(spark, sf_dir, "documents")
+    scored = docs.select("doc_id", quality.quality_scorer(quality.train_quality(docs))("text").alias("score"))
+    return scored.withColumn("kept", F.col("score") >= 0.5)
