@@ -111,14 +111,15 @@ def with_copies(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text_c
     joined = _with_source(docs, plan.select("source", F.struct("source_size", "target", "cut").alias("_plan")), source_col)
     before_cut = (shuffled_key(id_col, text_col) <= F.col("_plan.cut.key")).cast("int")
     return joined.withColumn("_mix", F.struct(
-        F.coalesce(F.col("_plan.cut.round") + before_cut, F.lit(0)).alias("copies"), "_plan.source_size", "_plan.target",
+        F.when(F.col("_plan.source_size") == 0, F.lit(1))
+        .otherwise(F.coalesce(F.col("_plan.cut.round") + before_cut, F.lit(0))).alias("copies"), "_plan.source_size", "_plan.target",
     )).drop("_plan")
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as the mix takes it, in no order.
 
-    A table without any words comes back as it is, and so do empty tables.
+    A source without any words comes back as it is.
     """
     plan = plan_mix(docs, **options)
     names = {k: v for k, v in options.items() if k.endswith("_col")}

@@ -25,6 +25,8 @@ from reviewlens.llm.words import strings
 FEATURES = 1024
 TRAINING_DOCUMENTS = 20_000
 
+_PLAIN = re.compile(r"(?<!\S)[^\W\d_](?:[^\W\d_A-Z]*)[.,;:!?]?(?!\S)")
+
 GOOD, BAD, NO_OPINION = 1, 0, -1
 _SENTENCE_END = (".", "!", "?", '"', "'", ")", "…")
 _CACHED_WORDS = 500_000
@@ -70,9 +72,15 @@ def unpunctuated(f: Facts) -> int:
     return _vote(len(f.words) / (ends + 1), 40, 80) if len(f.words) > 20 else NO_OPINION
 
 
-def monotonous(f: Facts) -> int:
-    """Share of the most frequent word."""
-    return _vote(max(Counter(f.words).values()) / len(f.words), 0.15, 0.3) if len(f.words) > 20 else NO_OPINION
+def few_pairs(f: Facts) -> int:
+    """Pairs of neighbouring words that occur before in the text."""
+    pairs = len(f.words) - 1
+    return _vote(1 - len(set(zip(f.words, f.words[1:], strict=False))) / pairs, 0.3, 0.5) if pairs > 20 else NO_OPINION
+
+
+def few_plain_words(f: Facts) -> int:
+    """Words that are not just letters, in small letters but for the first, with at most one mark behind them."""
+    return _vote(1 - f.share(len(_PLAIN.findall(f.text))), 0.1, 0.25) if len(f.words) > 10 else NO_OPINION
 
 
 def repeated_lines(f: Facts) -> int:
@@ -91,7 +99,7 @@ def unfinished(f: Facts) -> int:
     return BAD if len(f.words) < 5 and not f.text.rstrip().endswith(_SENTENCE_END) else NO_OPINION
 
 
-LABELLERS = (stuttering, shouting, decorated, unpunctuated, monotonous, repeated_lines, exclaiming, unfinished)
+LABELLERS = (stuttering, shouting, decorated, unpunctuated, few_pairs, few_plain_words, repeated_lines, exclaiming, unfinished)
 
 
 def votes(text: str) -> str:
@@ -138,12 +146,12 @@ def estimate_accuracies(patterns: dict[str, int], rounds: int = 200) -> tuple[np
     """Expectation-maximisation over vote patterns and their counts.
 
     Returns each labeller's chance to vote right on bad and on good documents (given that it votes), the share of
-    good documents, and each pattern's chance to be good. It starts from the belief that labellers are right
-    four times out of five.
+    good documents, and each pattern's chance to be good. It starts from the belief that labellers
+    miss most defects and rarely see one that is not there.
     """
     v = np.array([["01-".index(c) for c in p] for p in patterns]).reshape(len(patterns), -1)
     n = np.array(list(patterns.values()), float)
-    right = np.full((2, v.shape[1]), 0.8)
+    right = np.repeat([[0.25], [0.99]], v.shape[1], 1)
     prior = 0.8
     p = np.full(len(n), prior)
     for _ in range(rounds):
@@ -189,8 +197,8 @@ def train_quality(docs: DataFrame, text_col: str = "text") -> np.ndarray:
             rows = [(features(t, shapes).astype(np.float16).tobytes(), good[votes(t)]) for t in strings(batch[0])]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.float64())], ["x", "good"])
 
-    sample = texts.where(place < share).limit(2 * TRAINING_DOCUMENTS).mapInArrow(examples, "x binary, good double").distinct()
-    rows = sorted(sample.collect())
+    sample = texts.where(place < share).distinct().limit(2 * TRAINING_DOCUMENTS)  # about half of that is expected
+    rows = sorted(sample.mapInArrow(examples, "x binary, good double").collect())
     if not rows:
         return np.zeros(FEATURES, np.float32)
     x = np.frombuffer(b"".join(r["x"] for r in rows), np.float16).reshape(len(rows), FEATURES).astype(np.float32)
