@@ -1,6 +1,6 @@
 """Command line: run one job over a data folder and store its result.
 
-    spark-submit -m reviewlens.cli top_products_per_month /data/reviews /out/top5
+    spark-submit reviewlens/__main__.py top_products_per_month /data/reviews /out/top5
     python -m reviewlens list
 
 The result is written as Parquet to ``<output>/result`` unless the job

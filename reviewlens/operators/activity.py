@@ -16,8 +16,12 @@ from reviewlens.functions import truncated_average
 
 
 def monthly_reviews(reviews: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Counted reviews (product, user, score and time present) with their ``month``."""
-    return reviews.where(counted_review(need_time=True)).withColumn("month", year_month("time", tz))
+    """Counted reviews (product, user, score and time present) with their ``month``.
+
+    A time too large for the calendar has no month, so its review is left out.
+    """
+    counted = reviews.where(counted_review(need_time=True)).withColumn("month", year_month("time", tz))
+    return counted.where(F.col("month").isNotNull())
 
 
 def _n() -> F.Column:

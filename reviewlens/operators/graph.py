@@ -115,11 +115,11 @@ def pagerank(edges: DataFrame, a: str = "src", b: str = "dst", damping: float =
     """``(node, pagerank)`` of an undirected, unweighted graph; values sum to 1.
 
     Solves p(v) = (1 - d)/N + d * sum over neighbours u of p(u)/deg(u) by
-    power iteration from the degree distribution. Power iteration shrinks
-    the L1 error by ``d`` per round, so once a round moves the vector by
-    delta the remaining error is at most ``delta * d / (1 - d)``; iteration
-    stops when that bound is below ``rel_tol`` times the smallest possible
-    value, (1 - d)/N, which bounds every node's relative error.
+    power iteration from the degree distribution. With x = p/deg, a round
+    averages x over neighbours and shrinks its largest error by ``d``. So once
+    a round moves x by at most delta, no x is off by more than
+    ``delta * d / (1 - d)``. Iteration stops when that is within ``rel_tol`` of the
+    smallest x, whatever the number of nodes.
     """
     arcs = _checkpoint(undirected(edges, a, b))
     degree = _checkpoint(arcs.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg")))
@@ -128,7 +128,6 @@ def pagerank(edges: DataFrame, a: str = "src", b: str = "dst", damping: float =
     if not n_nodes:
         return degree.select("node", F.lit(0.0).alias("pagerank"))
     teleport = (1.0 - damping) / n_nodes
-    stop_at = rel_tol * teleport * (1.0 - damping) / damping
     spread, salts = _salted(arcs.join(degree.withColumnRenamed("node", "src"), "src"), "src", "dst", block_size)
     ranks = _checkpoint(degree.join(salts, "node").select(
         "node", (F.col("deg") / F.lit(float(n_arcs))).alias("pagerank"), "n_salts"))
@@ -148,8 +147,10 @@ def pagerank(edges: DataFrame, a: str = "src", b: str = "dst", damping: float =
         paired = _checkpoint(step(ranks).join(
             ranks.select("node", F.col("pagerank").alias("before")), "node"))
         rounds += rounds_per_check
-        delta = paired.agg(F.sum(F.abs(F.col("pagerank") - F.col("before")))).first()[0] or 0.0
+        moved = paired.join(degree, "node").agg(
+            F.max(F.abs(F.col("pagerank") - F.col("before")) / F.col("deg")).alias("most"),
+            F.min(F.col("pagerank") / F.col("deg")).alias("least")).first()
         ranks = paired.select("node", "pagerank", "n_salts")
-        if delta <= stop_at:
+        if moved["most"] * damping / (1.0 - damping) <= rel_tol * moved["least"]:
             return ranks.select("node", "pagerank")
     raise RuntimeError(f"pagerank did not converge in {max_rounds} rounds")

@@ -108,10 +108,13 @@ def sort_ranking(df: DataFrame, group: str, value: str = "avg_score",
 
 
 def month_product_totals(reviews: DataFrame, tz: str = "UTC") -> DataFrame:
-    """(month, product_id, score_sum, n_reviews) over counted reviews."""
+    """(month, product_id, score_sum, n_reviews) over counted reviews.
+
+    A time too large for the calendar has no month, so its review is left out.
+    """
     counted = reviews.where(counted_review(need_time=True))
     monthly = counted.select(year_month("time", tz).alias("month"), "product_id", "score")
-    return score_totals(monthly, ["month", "product_id"])
+    return score_totals(monthly.where(F.col("month").isNotNull()), ["month", "product_id"])
 
 
 def user_product_totals(reviews: DataFrame) -> DataFrame:

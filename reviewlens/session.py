@@ -10,23 +10,27 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "reviewlens") -> SparkSession:
-    """A session tuned for these analyses: AQE on, UI off, UTC session zone.
-
-    Results never depend on the session zone; UTC only makes ad-hoc output
-    readable. On a cluster, set ``spark.checkpoint.dir`` to a shared folder.
+def build_session(master: str | None = None, shuffle_partitions: int | None = None,
+                  app: str = "reviewlens") -> SparkSession:
+    """A session tuned for these analyses: AQE on, UTC session zone.
+
+    The master and the number of shuffle partitions stay as ``spark-submit`` or the
+    configuration files set them unless they are given here. Results never depend on
+    the session zone; UTC only makes ad-hoc output readable. On a cluster, set
+    ``spark.checkpoint.dir`` to a shared folder.
     """
-    return (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = (
+        SparkSession.builder.appName(app)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder.getOrCreate()
 
 
 _LOCAL_ROOTS: dict[str, str] = {}

@@ -15,6 +15,7 @@ aggregation as the batch analysis, so the streamed result equals it.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -269,16 +270,20 @@ def start_ingest_review_lines(stream: DataFrame, table: str, rejects: str, check
                               **kw) -> StreamingQuery:
     """Append typed rows of valid lines to ``table``; put bad lines in ``rejects``.
 
-    Both tables are partitioned by landed file and written by dynamic
-    partition overwrite, so a replayed batch rewrites its files' rows rather
-    than adding them again, and every line lands exactly once.
+    Both tables are partitioned by load. A load is one micro-batch of one
+    stream, named by the id that Spark keeps in the stream's checkpoint. A replayed batch
+    replaces its own rows, and neither another batch with lines of the same
+    file nor another stream touches them, so every line lands exactly once.
     """
+    spark = stream.sparkSession
+
     def handle(batch: DataFrame, batch_id: int) -> None:
+        stream_id = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        load_id = F.lit(f"{stream_id}-{batch_id}").alias("load_id")
         parsed = lines.parse_review_lines(batch).persist()
         try:
-            valid = parsed.where(F.col("reason").isNull()).select(
-                "line_no", *lines.typed_fields(), "file_name")
-            bad = parsed.where(F.col("reason").isNotNull()).select("line_no", "line", "reason", "file_name")
+            valid = parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *lines.typed_fields(), load_id)
+            bad = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason", load_id)
             catalog.overwrite_partitions(valid, table)
             catalog.overwrite_partitions(bad, rejects)
         finally:

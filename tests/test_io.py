@@ -167,6 +167,67 @@ def test_appending_landed_lines_twice_adds_nothing(spark):
     assert once == twice == reload == load_reviews(spark, folder).count() + lines.ingest_review_lines(landed).count()
 
 
+def _landed_line(i, score="5"):
+    return T.join([str(i), f"P{i}", "U1", "Ann", "0", "0", score, "946684800", "s", "t"])
+
+
+def test_lines_that_a_known_file_gets_later_are_loaded(spark):
+    schema = "file_name string, line_no bigint, line string"
+    rows = [("f", i, _landed_line(i)) for i in range(1, 7)]
+    typed, raw = catalog.create_reviews_table(spark, fresh_name("reviews")), catalog.declare_lines_table(spark, fresh_name("raw"))
+    for end in (2, 2, 6):
+        landed = spark.createDataFrame(rows[:end], schema)
+        assert sorted(r.id for r in catalog.append_landed_lines(spark, landed, typed).collect()) == [str(i + 1) for i in range(end)]
+        assert catalog.append_lines_table(spark, landed, raw).count() == end
+
+
+@pytest.mark.parametrize("stop_at", range(6))
+def test_a_stopped_load_is_finished_once(spark, monkeypatch, stop_at):
+    """The load is stopped before its n-th write, then run again: each line is found exactly once."""
+    landed = spark.createDataFrame([("f", i, _landed_line(i, "bad" if i % 2 else "4")) for i in range(1, 9)],
+                                   "file_name string, line_no bigint, line string")
+    table = catalog.create_reviews_table(spark, fresh_name("reviews"))
+    quarantine = tempfile.mkdtemp(prefix="quarantine-", dir="/tmp") + "/q"
+    writes = []
+
+    def stopping(original):
+        def write(*args):
+            writes.append(original.__name__)
+            if len(writes) == stop_at + 1:
+                raise KeyboardInterrupt
+            return original(*args)
+        return write
+
+    with monkeypatch.context() as patched:
+        for name in ("overwrite_partitions", "_record"):
+            patched.setattr(catalog, name, stopping(getattr(catalog, name)))
+        try:
+            catalog.append_landed_lines(spark, landed, table, quarantine)
+        except KeyboardInterrupt:
+            pass
+    for _ in range(2):
+        catalog.append_landed_lines(spark, landed, table, quarantine)
+        assert sorted(r.id for r in spark.table(table).collect()) == ["2", "4", "6", "8"]
+        assert sorted(r.line_no for r in spark.read.parquet(quarantine).collect()) == [1, 3, 5, 7]
+
+
+def test_reloading_without_rows_empties_the_load(spark):
+    reviews = load_reviews(spark, data_dir("sf0.001"))
+    table = catalog.create_reviews_table(spark, fresh_name("reviews"))
+    catalog.load_reviews(spark, reviews.limit(3), table, "a'b")
+    catalog.load_reviews(spark, reviews.limit(2), table, "other")
+    assert catalog.load_reviews(spark, reviews.limit(0), table, "a'b").count() == 2
+
+
+def test_saved_pairs_serve_every_threshold(spark):
+    out = tempfile.mkdtemp(prefix="stages-", dir="/tmp")
+    affinity_jobs.similar_users(spark, data_dir("sf0.001"), output_dir=out)
+    reviews = load_reviews(spark, data_dir("sf0.001"))
+    for n in (1, 2, 3):
+        saved = affinity_jobs.pairs_from_saved(spark, f"{out}/liker_pairs", n)
+        assert spark_rows(saved) == spark_rows(affinity.similar_users(reviews, min_common=n))
+
+
 def test_lines_table_appends_only_new_files(spark):
     folder = data_dir("sf0.001")
     table = catalog.declare_lines_table(spark, fresh_name("raw"))
