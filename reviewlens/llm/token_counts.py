@@ -13,6 +13,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import batched
 
 import pyarrow as pa
@@ -24,9 +25,15 @@ from tokenizers import Tokenizer
 from reviewlens.llm.words import strings
 
 #: A worker forgets its cached pieces when it holds this many; longer pieces than KEPT_LENGTH are never kept.
-CACHE_PIECES = 1_000_000
+CACHE_PIECES = 500_000
 KEPT_LENGTH = 64
 
+# Letters whose class every Unicode version agrees on, marks that never start a contraction or a special token, and
+# line feeds that stand alone: the tokenizer takes each such run as a pre-token of its own.
+_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ɏ]+", r"[!-&(-/:;=-@\[-`{-~]+"
+_PLAIN_PIECE = re.compile(f"(?:{_LETTERS}|{_MARKS})(?:{_LETTERS}|{_MARKS}|\n(?!\n))*")
+_PLAIN_TOKENS = re.compile(f"{_LETTERS}|{_MARKS}|\n")
+
 _UNSAFE_SPACE = re.compile(r"\s (?=\s|\Z)")
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -39,6 +46,13 @@ def split_pieces(text: str) -> list[str]:
     return _SAFE_SPACE.split(text) if _UNSAFE_SPACE.search(text) else text.split(" ")
 
 
+def byte_letters() -> dict[int, str]:
+    """How a byte-level vocabulary writes each byte: printable ones as they are, the others from U+0100 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
 class PieceEncoder:
     """Looks up what ``value`` makes of the token ids of each piece."""
 
@@ -54,9 +68,14 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.added = tuple(t["content"] for t in spec.get("added_tokens", ()))
+        letters, merge = byte_letters(), self.tokenizer.model.tokenize
+        self.pre_token = lru_cache(100_000)(
+            lambda p: [t.id for t in merge(p.encode().decode("latin-1").translate(letters))])
         self.value = value
         self.frequent = frequent or {}
         self.after_space, self.first = dict(self.frequent), {}
+        self.long: list[tuple[dict, str]] = []  # to be forgotten after the texts at hand
 
     def _learn(self, known: dict, base: dict, pieces: set[str], before: str) -> None:
         new = pieces.difference(known)
@@ -64,7 +83,15 @@ class PieceEncoder:
             known.clear()
             known.update(base)
             new = pieces.difference(known)
-        for some in batched(new, 4096):
+        self.long += [(known, p) for p in new if len(p) > KEPT_LENGTH]
+        odd = []
+        for piece in new:
+            if _PLAIN_PIECE.fullmatch(piece) and not any(a in piece for a in self.added):
+                head, *rest = _PLAIN_TOKENS.findall(piece)
+                known[piece] = self.value(sum(map(self.pre_token, rest), list(self.pre_token(before + head))))
+            else:
+                odd.append(piece)
+        for some in batched(odd, 4096):
             encoded = self.tokenizer.encode_batch_fast([before + p for p in some], add_special_tokens=False)
             known.update(zip(some, (self.value(e.ids) for e in encoded), strict=True))
 
@@ -77,10 +104,9 @@ class PieceEncoder:
             self._learn(self.after_space, self.frequent, set().union(*split), " ")
             for head, rest in zip(heads, split, strict=True):
                 yield [self.first[head], *map(self.after_space.__getitem__, rest)]
-            for known, pieces in ((self.first, heads), *((self.after_space, p) for p in split)):
-                for piece in pieces:
-                    if len(piece) > KEPT_LENGTH:
-                        known.pop(piece, None)
+            for known, piece in self.long:
+                known.pop(piece, None)
+            self.long.clear()
 
 
 def _by_size(texts: Iterable[str], limit: int = 1_000_000) -> Iterator[list[str]]:

@@ -2,7 +2,7 @@
 
 Documents are range-sorted by id. Each task encodes its range and cuts it into blocks. Within a
 block, Re-Pair replaces the most frequent pairs of neighbouring ids by new symbols, round after
-round, until no pair is frequent. A block stores these rules, how many ids each symbol
+round, until that saves little. A block stores these rules, how many ids each symbol
 stands for, and where each document begins, so one document can be decoded alone.
 
 The files are Parquet, one row per block, which any storage that Spark writes to can hold:
@@ -16,6 +16,7 @@ The files are Parquet, one row per block, which any storage that Spark writes to
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -31,9 +32,9 @@ from reviewlens.llm.words import strings
 BLOCK_TOKENS = 1_000_000
 #: A pair must occur this often in a block to become a rule.
 LEAST_PAIRS = 24
-#: Pairs that one round replaces at most, and the number of rounds.
-ROUND_RULES = 2_000
-ROUNDS = 12
+#: Pairs that one round replaces at most, and the share of the symbols that a round must save for another to follow.
+ROUND_RULES = 4_000
+LEAST_SAVING = 0.02
 
 _BLOCK = pa.schema([
     ("shard", pa.int32()), ("first_token", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
@@ -43,7 +44,7 @@ _BLOCK_DDL = ("shard int, first_token long, n_tokens long, doc_ids array<long>,
               "base int, wide boolean, rules binary, lengths binary, symbols binary")
 
 
-def _frequent_pairs(keys: np.ndarray, room: int) -> list[int]:
+def _frequent_pairs(keys: np.ndarray, bits: int, room: int) -> list[int]:
     """Frequent pairs, most frequent first, such that occurrences of different ones never overlap."""
     ordered = np.sort(keys)
     at = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
@@ -52,7 +53,7 @@ def _frequent_pairs(keys: np.ndarray, room: int) -> list[int]:
     often = often[np.argsort(-counts[often], kind="stable")][:4 * ROUND_RULES]
     lefts, rights, chosen = set(), set(), []
     for key in ordered[at[often]].tolist():
-        left, right = key >> 32, key & 0xFFFFFFFF
+        left, right = key >> bits, key & (1 << bits) - 1
         if left not in rights and right not in lefts:
             lefts.add(left)
             rights.add(right)
@@ -65,20 +66,24 @@ def _frequent_pairs(keys: np.ndarray, room: int) -> list[int]:
 def compress(ids: np.ndarray, doc_tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """``(symbols, rules, doc_symbols, base)`` of the ids of some documents; no rule reaches over the end of one."""
     base = int(ids.max(initial=0)) + 1
-    seq = ids.astype(np.uint64)
+    # Symbols below 2**16 make keys of 32 bits, which sort twice as fast.
+    bits, kind = (16, np.uint32) if base < 60_000 else (32, np.uint64)
+    room = (1 << 16) - base if bits == 16 else 1 << 16
+    seq = ids.astype(kind)
     last = np.zeros(len(seq), bool)
     last[np.cumsum(doc_tokens)[doc_tokens > 0] - 1] = True
-    rules: list[int] = []
-    room = (1 << 16) - base if base < 60_000 else 1 << 16
-    for _ in range(ROUNDS):
-        keys = (seq[:-1] << np.uint64(32)) | seq[1:]
-        chosen = _frequent_pairs(keys[~last[:-1]], room - len(rules)) if len(seq) > 1 and room > len(rules) else []
+    rules: list[tuple[int, int]] = []
+    before = 0
+    while len(seq) > 1 and room > len(rules) and (not before or len(seq) < (1 - LEAST_SAVING) * before):
+        before = len(seq)
+        keys = (seq[:-1] << kind(bits)) | seq[1:]
+        chosen = _frequent_pairs(keys[~last[:-1]], bits, room - len(rules))
         if not chosen:
             break
-        pairs = np.array(chosen, np.uint64)
+        pairs = np.array(chosen, kind)
         is_left, is_right = np.zeros((2, base + len(rules)), bool)
-        is_left[pairs >> np.uint64(32)] = True
-        is_right[pairs & np.uint64(0xFFFFFFFF)] = True
+        is_left[pairs >> kind(bits)] = True
+        is_right[pairs & kind((1 << bits) - 1)] = True
         at = np.flatnonzero(is_left[seq[:-1]] & is_right[seq[1:]] & ~last[:-1])
         order = np.argsort(pairs)
         place = np.minimum(np.searchsorted(pairs[order], keys[at]), len(pairs) - 1)
@@ -88,17 +93,16 @@ def compress(ids: np.ndarray, doc_tokens: np.ndarray) -> tuple[np.ndarray, np.nd
         run = np.concatenate([[True], np.diff(at) != 1]) if len(at) else np.zeros(0, bool)
         even = (at - at[run][np.cumsum(run) - 1]) % 2 == 0
         at, place = at[even], place[even]
-        seq[at] = (base + len(rules) + order[place]).astype(np.uint64)
+        seq[at] = (base + len(rules) + order[place]).astype(kind)
         last[at] |= last[at + 1]
         kept = np.ones(len(seq), bool)
         kept[at + 1] = False
         seq, last = seq[kept], last[kept]
-        rules += chosen
+        rules += [(key >> bits, key & (1 << bits) - 1) for key in chosen]
     ends = np.flatnonzero(last) + 1
     doc_symbols = np.zeros(len(doc_tokens), np.int64)
     doc_symbols[doc_tokens > 0] = np.diff(ends, prepend=0)
-    packed = np.array(rules, np.uint64)
-    return seq, np.stack([packed >> np.uint64(32), packed & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32), doc_symbols, base
+    return seq, np.array(rules, np.uint32).reshape(-1, 2), doc_symbols, base
 
 
 def rule_lengths(rules: np.ndarray, base: int) -> np.ndarray:
@@ -131,7 +135,7 @@ class Decoder:
 
 def id_bytes(ids: list[int]) -> bytes:
     """Ids as unsigned 32-bit little-endian integers."""
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _block(shard: int, first: int, doc_ids: list, encoded: list[bytes]) -> pa.RecordBatch:
