@@ -5,10 +5,11 @@ shingles that some parts must be equal, so only documents with an equal part can
 are a few more parts than that needs, which allows every document to ignore as many of its
 most common parts: those filled by passages that very many documents share.
 
-**Groups.** Documents with an equal part are first compared with one of them, the leader.
-Those that are similar to each other's leaders form groups. Only where documents of different groups still share a part
-is more to do: each such group is stored in cells of a few documents with the union of their shingles. A document of
-another group is compared with the members of a cell only if enough of its shingles are in that union.
+**Groups.** Documents with an equal part are first compared with one of them, the leader: the one that shares most
+parts with others, which among many edited copies is the original. Those that are similar to their leaders
+form groups. Only where documents of different groups still share a part is more to do. Each such group is stored in
+cells of a few documents with the union of their shingles. A document of another group asks a cell only if they have one of
+their rarest shingles in common, and is compared with its members only if enough of its shingles are in the union.
 
 The result is exact: no link between different texts is lost, and none is guessed. Equal sets count as one node throughout.
 """
@@ -93,6 +94,10 @@ class Similarity:
             # Empty parts are the most common of all, so they are the first to be ignored.
             yield (keys[counts > 0], spare[c] - empty) if empty <= spare[c] else (keys, spare[c])
 
+    def reachable(self, common: Column, size: Column, smallest: Column) -> Column:
+        """Whether a set can be similar to one of at least ``smallest`` shingles if they have at most ``common`` in common."""
+        return (common * (100 + self.percent) >= (size + smallest) * self.percent) & (common * 100 >= size * self.percent)
+
     def holds(self, a: Column, b: Column) -> Column:
         """Whether two array columns of distinct shingles are similar."""
         common = F.size(F.array_intersect(a, b))
@@ -139,8 +144,10 @@ def _candidates(parts: DataFrame) -> DataFrame:
     """``key, node, leader`` of the parts that several sets share, without those that a set may ignore."""
     same = Window.partitionBy("key")
     shared = parts.withColumns({
-        "leader": F.min("node").over(same), "other": F.max("node").over(same), "n": F.count(F.lit(1)).over(same),
-    }).where("leader <> other").select("key", "node", "leader", "n", "spare").distinct()
+        "least": F.min("node").over(same), "most": F.max("node").over(same), "n": F.count(F.lit(1)).over(same),
+    }).where("least <> most").select("key", "node", "n", "spare").distinct()
+    company = F.struct(F.sum("n").over(Window.partitionBy("node")).alias("n"), "node")
+    shared = shared.withColumn("company", company).withColumn("leader", F.max("company").over(same)["node"])
     # Of the parts that two similar sets share, both rank the rarest behind all that they may ignore.
     # Each size class has its own keys, so the ranks of one class are at worst too high, which keeps more.
     rank = F.row_number().over(Window.partitionBy("node", "spare").orderBy(F.desc("n"), "key"))
@@ -172,20 +179,42 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> Da
     return pairs.distinct().join(left, "a").join(right, "b").where(similar.holds(F.col("left"), F.col("right"))).select("a", "b")
 
 
+def _rarest_shingles(members: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
+    """``node, shingle``: so many of each set's rarest shingles that two similar sets have one in common.
+
+    ``members`` has ``key, node, component``; only sets of different components with an equal key are compared.
+    """
+    sized = members.join(sets.select("node", F.size("shingles").alias("size")), "node")
+    keys = sized.groupBy("key").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi"), F.min("size").alias("smallest")).where("lo <> hi")
+    nodes = sized.join(keys, "key").groupBy("node").agg(F.first("size").alias("size"), F.min("smallest").alias("smallest"))
+    # Sets that are similar have at least this many shingles in common, as none is smaller than the smallest.
+    common = F.ceil(F.greatest(F.col("size") * similar.percent / 100,
+                               (F.col("size") + F.col("smallest")) * similar.percent / (100 + similar.percent)) - 1e-6)
+    found = nodes.select("node", (F.col("size") - common + 1).alias("n_rare")).join(sets, "node").select(
+        "node", "n_rare", F.explode("shingles").alias("shingle")).checkpoint()
+    counts = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("n", "shingle"))
+    return found.join(counts, "shingle").withColumn("place", place).where("place <= n_rare and n > 1").select("node", "shingle")
+
+
 def _across_groups(members: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
     """Similar pairs of sets in different groups that share a part; ``members`` has ``key, node, component``."""
-    mixed = members.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
-    members = members.join(mixed.select("key"), "key", "left_semi")
-    nodes = members.select("node", "component").distinct()
+    rare = _rarest_shingles(members, sets, similar).checkpoint()
+    nodes = members.select("node", "component").distinct().join(rare.select("node").distinct(), "node", "left_semi")
     sizes = nodes.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / CELL).alias("n_cells"))
     cells = nodes.join(sizes, "component").select(
-        "node", "component", F.pmod(F.xxhash64("node"), F.col("n_cells")).alias("cell")).checkpoint()
+        "node", "component", F.pmod(F.xxhash64("node"), F.col("n_cells")).alias("cell"),
+        F.struct("n_cells", "component").alias("rank")).checkpoint()
     unions = cells.join(sets, "node").groupBy("component", "cell").agg(
-        F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("union"), F.collect_list("node").alias("inside"))
-    keyed_cells = members.join(cells, ["node", "component"]).select("key", F.col("component").alias("other"), "cell").distinct()
-    asked = members.join(keyed_cells, "key").where("component < other").select(
+        F.array_distinct(F.flatten(F.collect_list("shingles"))).alias("union"), F.collect_list("node").alias("inside"),
+        F.min(F.size("shingles")).alias("smallest"))
+    placed = rare.join(cells, "node")
+    doors = placed.select("shingle", F.col("component").alias("other"), "cell", F.col("rank").alias("other_rank")).distinct()
+    # Members of the smaller group ask the cells of the larger one.
+    asked = placed.drop("cell").join(doors, "shingle").where("rank < other_rank").select(
         "node", F.col("other").alias("component"), "cell").distinct()
-    enough = F.size(F.array_intersect("shingles", "union")) * 100 >= F.size("shingles") * similar.percent
+    enough = similar.reachable(F.size(F.array_intersect("shingles", "union")), F.size("shingles"), F.col("smallest"))
     opened = asked.join(sets, "node").join(unions, ["component", "cell"]).where(enough).select(
         F.col("node").alias("a"), F.explode("inside").alias("b"))
     return _similar_pairs(opened, sets, similar)
