@@ -32,7 +32,7 @@ KEPT_LENGTH = 64
 # line feeds that stand alone: the tokenizer takes each such run as a pre-token of its own.
 _LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ɏ]+", r"[!-&(-/:;=-@\[-`{-~]+"
 _PLAIN_PIECE = re.compile(f"(?:{_LETTERS}|{_MARKS})(?:{_LETTERS}|{_MARKS}|\n(?!\n))*")
-_PLAIN_TOKENS = re.compile(f"{_LETTERS}|{_MARKS}|\n")
+_PLAIN_TOKENS = re.compile(f" ?{_LETTERS}| ?{_MARKS}|\n")
 
 _UNSAFE_SPACE = re.compile(r"\s (?=\s|\Z)")
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -68,10 +68,11 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.added = tuple(t["content"] for t in spec.get("added_tokens", ()))
+        # An added token cannot be part of a plain piece if it holds a character that no plain piece has.
+        self.plain = all(re.search(r"[<'0-9]", t["content"]) for t in spec.get("added_tokens", ()))
         letters, merge = byte_letters(), self.tokenizer.model.tokenize
         self.pre_token = lru_cache(100_000)(
-            lambda p: [t.id for t in merge(p.encode().decode("latin-1").translate(letters))])
+            lambda p: tuple([t.id for t in merge(p.encode().decode("latin-1").translate(letters))]))
         self.value = value
         self.frequent = frequent or {}
         self.after_space, self.first = dict(self.frequent), {}
@@ -86,9 +87,11 @@ class PieceEncoder:
         self.long += [(known, p) for p in new if len(p) > KEPT_LENGTH]
         odd = []
         for piece in new:
-            if _PLAIN_PIECE.fullmatch(piece) and not any(a in piece for a in self.added):
-                head, *rest = _PLAIN_TOKENS.findall(piece)
-                known[piece] = self.value(sum(map(self.pre_token, rest), list(self.pre_token(before + head))))
+            if self.plain and _PLAIN_PIECE.fullmatch(piece):
+                ids = ()
+                for pre_token in _PLAIN_TOKENS.findall(before + piece):
+                    ids += self.pre_token(pre_token)
+                known[piece] = self.value(ids)
             else:
                 odd.append(piece)
         for some in batched(odd, 4096):
