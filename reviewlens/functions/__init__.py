@@ -5,13 +5,11 @@ from reviewlens.functions.columns import (
     field,
     format_list,
     format_number,
-    label,
     literal_pattern,
     local_datetime,
     present,
     quantize,
     rounded_average,
-    split_fields,
     strict_int,
     truncated_average,
     utc_day,
@@ -25,14 +23,12 @@ __all__ = [
     "field",
     "format_list",
     "format_number",
-    "label",
     "literal_pattern",
     "local_datetime",
     "present",
     "quantize",
     "register_functions",
     "rounded_average",
-    "split_fields",
     "strict_int",
     "truncated_average",
     "utc_day",

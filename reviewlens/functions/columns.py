@@ -108,25 +108,11 @@ def field(parts: Column | str, i: int) -> Column:
     return F.get(_col(parts), i)
 
 
-def split_fields(df, column: str, sep: str, names: list[str]):
-    """Split a text column at every ``sep`` into positional columns ``names``.
-
-    Missing fields become null and extra fields are ignored.
-    """
-    parts = F.split(F.col(column), literal_pattern(sep), -1)
-    return df.select("*", *[field(parts, i).alias(n) for i, n in enumerate(names)])
-
-
 def literal_pattern(sep: str) -> str:
     """A regular expression matching ``sep`` literally."""
     return "".join("\\" + ch if ch in r".^$|?*+()[]{}\\" else ch for ch in sep)
 
 
-def label(cols: list[Column | str], sep: str) -> Column:
-    """Join columns into one text label, such as 'user1,user2'."""
-    return F.concat_ws(sep, *[_col(c) for c in cols])
-
-
 def format_list(c: Column | str) -> Column:
     """Render an array of strings as '[a, b, c]'."""
     return F.concat(F.lit("["), F.array_join(_col(c), ", "), F.lit("]"))

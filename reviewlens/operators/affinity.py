@@ -20,7 +20,7 @@ Scale design:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import counted_review
@@ -44,11 +44,6 @@ def like_counts(reviews: DataFrame, min_score: int = 4) -> DataFrame:
         F.count(F.lit(1)).alias("m"))
 
 
-def ordered_pairs(df: DataFrame, left: str, right: str) -> DataFrame:
-    """Drop self-pairs and mirror images: keep ``left < right``."""
-    return df.where(F.col(left) < F.col(right))
-
-
 def with_min_common(df: DataFrame, n: int = 3) -> DataFrame:
     """Keep pairs sharing at least ``n`` products."""
     return df.where(F.col("n_common") >= n)
@@ -218,6 +213,25 @@ def co_rater_pairs(reviews: DataFrame, min_score: int = 4,
     return co_raters(distinct_likes(reviews, min_score), block_size)
 
 
+def similar_users_jaccard(reviews: DataFrame, min_score: int = 4, percent: int = 20,
+                          block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """User pairs whose liked products have a Jaccard similarity of ``percent`` / 100 or more, ranked by it.
+
+    The rank is taken over the distinct similarities, which are few, and joined back.
+    """
+    likes = distinct_likes(reviews, min_score)
+    liked_by = likes.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    common = co_raters(likes, block_size).groupBy("user1", "user2").agg(F.count(F.lit(1)).alias("n_common"))
+    pairs = (common.join(liked_by.withColumnsRenamed({"user_id": "user1", "n": "n1"}), "user1")
+             .join(liked_by.withColumnsRenamed({"user_id": "user2", "n": "n2"}), "user2")
+             .select("user1", "user2", "n_common", (F.col("n1") + F.col("n2") - F.col("n_common")).alias("n_either"))
+             .where(F.col("n_common") * 100 >= F.col("n_either") * percent)
+             .withColumn("jaccard", F.col("n_common") / F.col("n_either")))
+    ranks = pairs.select("jaccard").distinct().withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.desc("jaccard"))).cast("long"))
+    return pairs.join(ranks, "jaccard").select("user1", "user2", "n_common", "n_either", "jaccard", "rank")
+
+
 def sort_pairs(pairs: DataFrame) -> DataFrame:
     """Total order of user pairs: user1, then user2."""
     return pairs.orderBy("user1", "user2")
@@ -225,8 +239,7 @@ def sort_pairs(pairs: DataFrame) -> DataFrame:
 
 def similar_user_degree(pairs: DataFrame) -> DataFrame:
     """Per user in any pair: number of similar users and the largest overlap."""
-    ends = pairs.select(F.col("user1").alias("user_id"), "n_common").unionByName(
-        pairs.select(F.col("user2").alias("user_id"), "n_common"))
+    ends = pairs.select(F.explode(F.array("user1", "user2")).alias("user_id"), "n_common")
     return ends.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_similar"), F.max("n_common").cast("long").alias("max_common"))
 

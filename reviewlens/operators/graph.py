@@ -111,18 +111,25 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst",
 
 def pagerank(edges: DataFrame, a: str = "src", b: str = "dst", damping: float = 0.85,
              rel_tol: float = 5e-7, max_rounds: int = 2000, rounds_per_check: int = 10,
-             block_size: int = ARC_BLOCK) -> DataFrame:
-    """``(node, pagerank)`` of an undirected, unweighted graph; values sum to 1.
+             block_size: int = ARC_BLOCK, weight: str | None = None) -> DataFrame:
+    """``(node, pagerank)`` of an undirected graph; values sum to 1.
 
-    Solves p(v) = (1 - d)/N + d * sum over neighbours u of p(u)/deg(u) by
+    ``weight`` names a column of edge weights above 0, with one row per edge; without it,
+    all edges weigh 1. With deg(u) as the sum of u's weights, this
+    solves p(v) = (1 - d)/N + d * sum over neighbours u of w(u,v) p(u)/deg(u) by
     power iteration from the degree distribution. With x = p/deg, a round
     averages x over neighbours and shrinks its largest error by ``d``. So once
     a round moves x by at most delta, no x is off by more than
     ``delta * d / (1 - d)``. Iteration stops when that is within ``rel_tol`` of the
     smallest x, whatever the number of nodes.
     """
-    arcs = _checkpoint(undirected(edges, a, b))
-    degree = _checkpoint(arcs.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg")))
+    if weight:
+        ends = F.explode(F.array(F.struct(F.col(a).alias("src"), F.col(b).alias("dst")),
+                                 F.struct(F.col(b).alias("src"), F.col(a).alias("dst"))))
+        arcs = _checkpoint(edges.select(ends.alias("arc"), F.col(weight).alias("w")).select("arc.*", "w"))
+    else:
+        arcs = _checkpoint(undirected(edges, a, b).withColumn("w", F.lit(1.0)))
+    degree = _checkpoint(arcs.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("deg")))
     totals = degree.agg(F.count(F.lit(1)).alias("n"), F.sum("deg").alias("arcs")).first()
     n_nodes, n_arcs = totals["n"], totals["arcs"]
     if not n_nodes:
@@ -135,7 +142,7 @@ def pagerank(edges: DataFrame, a: str = "src", b: str = "dst", damping: float =
     def step(current: DataFrame) -> DataFrame:
         inflow = (spread.join(_replicated(current, "src"), ["src", "salt"])
                   .groupBy(F.col("dst").alias("node"))
-                  .agg(F.sum(F.col("pagerank") / F.col("deg")).alias("inflow"),
+                  .agg(F.sum(F.col("pagerank") * F.col("w") / F.col("deg")).alias("inflow"),
                        F.first("other_salts").alias("n_salts")))
         return inflow.select("node", (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("pagerank"),
                              "n_salts")

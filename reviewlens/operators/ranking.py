@@ -25,11 +25,6 @@ def _names(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def ratings(reviews: DataFrame) -> DataFrame:
-    """The analytic columns of reviews: ``user_id, product_id, score, time``."""
-    return reviews.select("user_id", "product_id", "score", "time")
-
-
 def score_totals(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Mergeable totals per key: ``score_sum`` and ``n_reviews`` (both bigint).
 
@@ -41,14 +36,6 @@ def score_totals(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     )
 
 
-def mean_score(df: DataFrame, keys: str | Sequence[str], rounding: str = "floor") -> DataFrame:
-    """Keys plus ``avg_score``, the three-decimal average score per key."""
-    keys = _names(keys)
-    return score_totals(df, keys).select(
-        *keys, quantize("score_sum", "n_reviews", rounding).alias("avg_score")
-    )
-
-
 def with_dense_rank(df: DataFrame, group: str | Sequence[str], value: str,
                     ascending: bool = False, rank_col: str = "rank") -> DataFrame:
     """Add the gap-free dense rank of ``value`` within each group (1 = best)."""

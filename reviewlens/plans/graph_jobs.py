@@ -46,3 +46,14 @@ def similar_user_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = stored_similar_users(spark, load_reviews(spark, data_dir), folder)
     ranks = graph.pagerank(pairs, "user1", "user2")
     return ranks.select(F.col("node").alias("user_id"), "pagerank")
+
+
+def pagerank_of_review_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every user and product, linked by reviews and weighted by their mean score."""
+    counted = load_reviews(spark, data_dir).where(counted_review(need_time=False) & (F.col("score") > 0))
+    edges = counted.groupBy("user_id", "product_id").agg(F.avg("score").alias("w")).select(
+        F.concat(F.lit(USER_KEY), "user_id").alias("src"), F.concat(F.lit(PRODUCT_KEY), "product_id").alias("dst"), "w")
+    ranks = graph.pagerank(edges, weight="w")
+    return ranks.select(
+        F.when(F.substring("node", 1, 1) == USER_KEY, F.lit("user")).otherwise(F.lit("product")).alias("node_type"),
+        F.expr("substring(node, 2)").alias("node_id"), "pagerank")

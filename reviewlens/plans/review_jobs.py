@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import MONTH_FUNCTION, register_functions
 
-from reviewlens.operators import activity, affinity, quality
+from reviewlens.operators import activity, affinity, companions, quality
 from reviewlens.sources.tables import load_reviews
 
 def co_rater_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +33,19 @@ def similar_user_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = load_reviews(spark, data_dir)
     return affinity.similar_user_degree(affinity.similar_users(reviews))
 
+def similar_users_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User pairs ranked by the exact Jaccard similarity of their liked products."""
+    return affinity.similar_users_jaccard(load_reviews(spark, data_dir))
+
+def products_liked_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, what its likers also like, and how much more often than by chance."""
+    return companions.products_liked_together(load_reviews(spark, data_dir))
+
+def recommended_by_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that several similar users like and the user has not reviewed."""
+    reviews = load_reviews(spark, data_dir)
+    return companions.recommended_by_similar_users(reviews, affinity.similar_users(reviews))
+
 def pair_overlap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of user pairs sharing exactly n liked products."""
     reviews = load_reviews(spark, data_dir)

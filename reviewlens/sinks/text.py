@@ -31,12 +31,6 @@ def key_value_lines(df: DataFrame, key: Sequence[str | F.Column], value: str | F
     return df.select(F.concat(k, F.lit("\t"), _text(value)).alias("value"))
 
 
-def write_key_value(df: DataFrame, path: str, key: Sequence[str | F.Column],
-                    value: str | F.Column, key_sep: str = " ", mode: str = "errorifexists") -> str:
-    """Write ``key<TAB>value`` part files, as a reducer's output would look."""
-    return write_lines(key_value_lines(df, key, value, key_sep), path, mode)
-
-
 def ranked_lines(ranked: DataFrame, group: str) -> DataFrame:
     """'group product_id<TAB>avg_score' lines with unpadded averages."""
     return key_value_lines(ranked, [group, "product_id"], format_number("avg_score"))
@@ -54,22 +48,12 @@ def sorted_pair_lines(pairs: DataFrame) -> DataFrame:
     return pairs.orderBy("user1", "user2").select(text.alias("value"))
 
 
-def write_pairs(pairs: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """Write user pairs as globally ordered '(u1 u2,[p1, p2])' part files."""
-    return write_lines(sorted_pair_lines(pairs), path, mode)
-
-
 def tier_lines(tiers: DataFrame, group: str) -> DataFrame:
     """'group avg_score [p1, p2]' lines ordered by group, then rank."""
     text = F.concat_ws(" ", F.col(group), format_number("avg_score"), format_list("product_ids"))
     return tiers.orderBy(group, "rank").select(text.alias("value"))
 
 
-def write_tiers(tiers: DataFrame, path: str, group: str, mode: str = "errorifexists") -> str:
-    """Write a tier report ordered by group, then rank."""
-    return write_lines(tier_lines(tiers, group), path, mode)
-
-
 def tsv_lines(df: DataFrame, columns: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
     """Tab-separated lines; arrays become JSON ('["p1","p2"]'), doubles unpadded."""
     fields = []

@@ -78,10 +78,6 @@ class BatchLedger:
             commits = commits.where(F.col("batch") < before_batch)
         return commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
 
-    def has_commits(self) -> bool:
-        """Whether any batch has committed yet."""
-        return self._read_markers(f"{self.root}/{COMMITS}") is not None
-
     def last_batch(self) -> int | None:
         """The largest committed batch id, or None before any commit."""
         commits = self._read_markers(f"{self.root}/{COMMITS}")

@@ -86,3 +86,19 @@ def test_salting_hub_nodes_changes_nothing(spark):
     salted_ranks = {r.node: r.pagerank for r in graph.pagerank(df, block_size=3).collect()}
     assert set(ranks) == set(salted_ranks)
     assert max(abs(ranks[k] - salted_ranks[k]) / ranks[k] for k in ranks) < 1e-6
+
+
+def test_weighted_pagerank_matches_linear_solve(spark):
+    folder = data_dir("sf0.001")
+    sql = """SELECT 'u' || user_id, 'p' || product_id, avg(score) FROM product_reviews
+             WHERE user_id <> '' AND product_id <> '' AND score > 0 GROUP BY ALL"""
+    edges = duckdb_rows(sql, folder)
+    nodes = sorted({x for e in edges for x in e[:2]})
+    index = {v: i for i, v in enumerate(nodes)}
+    weights = np.zeros((len(nodes), len(nodes)))
+    for user, product, w in edges:
+        weights[index[user], index[product]] = weights[index[product], index[user]] = w
+    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * weights / weights.sum(0), np.full(len(nodes), 0.15 / len(nodes)))
+    got = {r.node_type[0] + r.node_id: r.pagerank for r in graph_jobs.pagerank_of_review_graph(spark, folder).collect()}
+    assert set(got) == set(nodes)
+    assert max(abs(got[v] / exact[index[v]] - 1) for v in nodes) < 1e-6
