@@ -13,18 +13,18 @@ import argparse
 import inspect
 import sys
 
-from reviewlens.plans import affinity_jobs, file_jobs, graph_jobs, model_jobs, ranking_jobs, review_jobs, sql_jobs
+from reviewlens.plans import affinity_jobs, file_jobs, graph_jobs, model_jobs, ranking_jobs, review_jobs, sql_jobs, text_jobs
 
-MODULES = (ranking_jobs, review_jobs, affinity_jobs, sql_jobs, file_jobs, graph_jobs, model_jobs)
+MODULES = (ranking_jobs, review_jobs, affinity_jobs, sql_jobs, file_jobs, graph_jobs, model_jobs, text_jobs)
 
 
 def jobs() -> dict:
-    """Every job, by name: functions of ``(spark, data_dir)`` in the plans modules."""
+    """Every job, by name: functions of the session and an input path in the plans modules."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if not name.startswith("_") and fn.__module__ == module.__name__ and params[:2] == ["spark", "data_dir"]:
+            if not name.startswith("_") and fn.__module__ == module.__name__ and params[:2] in (["spark", "data_dir"], ["spark", "path"]):
                 found[name] = fn
     return found
 
@@ -32,7 +32,7 @@ def jobs() -> dict:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="reviewlens", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, or 'list'")
-    parser.add_argument("data_dir", nargs="?", help="folder of Parquet tables")
+    parser.add_argument("data_dir", nargs="?", help="folder of Parquet tables, or for jobs named from_text_path a text file or folder")
     parser.add_argument("output", nargs="?", help="folder for the result and text outputs")
     args = parser.parse_args(argv)
     available = jobs()

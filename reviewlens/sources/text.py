@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.sources.lines import typed_reviews
@@ -31,6 +31,34 @@ def read_landed_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
+def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Lines of text files of any size: ``file_name, split, place, line``.
+
+    Large files are read in several splits by as many tasks. ``split`` is the byte at which a line's split begins, and
+    ``place`` grows by one from line to line within it; :func:`with_line_numbers` turns them into line numbers.
+    Only a newline ends a line.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    lines = spark.read.option("recursiveFileLookup", "true").text(paths, lineSep="\n")
+    return lines.select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+
+
+def with_line_numbers(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` rows of ``stored`` lines with their ``line_no`` in the whole file, from 1.
+
+    ``stored`` must hold all lines as they were read, written to files, since ``place`` may
+    differ from one reading to the next. Only one row per split is needed to number the lines.
+    """
+    before = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = stored.groupBy("file_name", "split").agg(
+        F.count(F.lit(1)).alias("n"), F.min("place").alias("first")).withColumn(
+        "skipped", F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).drop("n", "first")
+    return wanted.join(splits, ["file_name", "split"]).withColumn("line_no", F.col("place") + F.col("skipped")).drop(
+        "split", "place", "skipped")
+
+
 def read_reviews(spark: SparkSession, paths: str | Sequence[str], on_bad: str = "fail") -> DataFrame:
     """Typed reviews from landed tab-separated files (ten fields by position).
 
