@@ -65,9 +65,3 @@ def tsv_lines(df: DataFrame, columns: Sequence[str], order_by: Sequence[str] | N
             fields.append(F.col(name).cast("string"))
     ordered = df.orderBy(*order_by) if order_by else df
     return ordered.select(F.concat_ws("\t", *fields).alias("value"))
-
-
-def write_tsv(df: DataFrame, path: str, columns: Sequence[str],
-              order_by: Sequence[str] | None = None, mode: str = "errorifexists") -> str:
-    """Export tab-separated part files, optionally in a global order."""
-    return write_lines(tsv_lines(df, columns, order_by), path, mode)

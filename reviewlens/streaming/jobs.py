@@ -248,11 +248,13 @@ def current_similar_users(spark: SparkSession, state: str, min_common: int = 3)
 def start_dedup_reviews(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Pass each distinct review row once into Parquet files at ``output``.
 
-    The state store remembers every row passed (all ten columns, nulls equal),
-    across restarts; the file sink's log makes the output exactly once. On a
-    large stream, choose the RocksDB state store provider.
+    The state store remembers a digest of every row passed (all ten columns, nulls
+    equal and told apart from empty text), across restarts; the file sink's log makes the output
+    exactly once. On a large stream, choose the RocksDB state store provider.
     """
-    writer = (stream.dropDuplicates(REVIEW_COLUMNS).writeStream.format("parquet")
+    # JSON leaves out null fields, so a null and an empty text give different digests.
+    digest = F.sha2(F.to_json(F.struct(*REVIEW_COLUMNS)), 256)
+    writer = (stream.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest").writeStream.format("parquet")
               .option("path", output).option("checkpointLocation", checkpoint).outputMode("append"))
     if available_now:
         writer = writer.trigger(availableNow=True)
