@@ -117,7 +117,7 @@ def _shingle_rows(size: int, make: Callable[[int, np.ndarray], dict[str, np.ndar
                     if node is not None and node not in seen:
                         seen.add(node)
                         rows += make(node, shingles)
-                if len(seen) > 1_000_000:
+                if len(seen) > 200_000:
                     seen.clear()
                 if rows:
                     yield pa.RecordBatch.from_arrays([

@@ -18,7 +18,7 @@ SPANS = T.ArrayType(T.StructType([
 ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 #: Texts are handled in slices of about this many bytes, so a batch of long texts stays small in memory.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
