@@ -75,7 +75,7 @@ class Similarity:
         return np.array(bounds), parts, spare
 
     def keys(self, shingles: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-        """For each size class that a similar set can be in: keys of the parts, and how many may be ignored."""
+        """For each size class that a similar set can be in: keys of parts, and how many of them may be ignored."""
         bounds, parts, spare = self.classes
         n = len(shingles)
         own = int(np.searchsorted(bounds, n, side="right")) - 1
@@ -91,8 +91,12 @@ class Similarity:
             keys = mix((sums[at[1:]] - sums[at[:-1]]) * np.uint64(3) + counts.astype(np.uint64)
                        + mix(np.arange(k, dtype=np.uint64) + np.uint64(c << 32)))
             empty = int((counts == 0).sum())
-            # Empty parts are the most common of all, so they are the first to be ignored.
-            yield (keys[counts > 0], spare[c] - empty) if empty <= spare[c] else (keys, spare[c])
+            # Similar sets share more than ``spare`` parts. With few empty parts, these are the first to be ignored.
+            yield keys[counts > 0], max(spare[c] - empty, 0)
+            if empty > spare[c]:
+                # Sets with few empty parts only meet this one at a filled part, so it ignores none of those.
+                # Another such set that shares no filled part shares more than ``spare`` empty ones.
+                yield keys[counts == 0], spare[c]
 
     def reachable(self, common: Column, size: Column, smallest: Column) -> Column:
         """Whether a set can be similar to one of at least ``smallest`` shingles if they have at most ``common`` in common."""

@@ -65,6 +65,20 @@ def test_groups_equal_all_pairs(spark, monkeypatch, size, percent, length, cell)
     assert len(rows) == len(texts)
 
 
+def _short_families(seed):
+    """Made-up texts of 8 to 16 words, most of 9, each with a copy that has one word added or changed at the end."""
+    rng = random.Random(seed)
+    for length in [9] * 300 + [*range(8, 17)] * 5:
+        words = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(length)]
+        yield from (" ".join(words), " ".join([*(words[:-1] if length > 12 else words), "more0"]))
+
+
+def test_short_texts_with_one_word_added_or_changed_at_the_end(spark):
+    texts = list(_short_families(33))
+    rows = shingle_join.link_documents(frame(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == _plain(texts, 5, 80)
+
+
 def test_empty_tables_null_ids_and_repeated_rows(spark):
     assert shingle_join.link_documents(frame(spark, [])).count() == 0
     rows = shingle_join.link_documents(frame(spark, ["a b", "A b", "a b", None, "c", None], ids=[None, 4, 4, None, None, 9])).collect()
