@@ -30,6 +30,8 @@ _PLAIN = re.compile(r"(?<!\S)[^\W\d_](?:[^\W\d_A-Z]*)[.,;:!?]?(?!\S)")
 GOOD, BAD, NO_OPINION = 1, 0, -1
 _SENTENCE_END = (".", "!", "?", '"', "'", ")", "…")
 _CACHED_WORDS = 500_000
+#: Longer words are seldom seen again and would fill the memory.
+_LONGEST_CACHED = 64
 
 
 @dataclass(frozen=True)
@@ -115,15 +117,17 @@ class Shapes(dict):
     """Word -> number of its hashed shape: letters become a or A, digits 0, and runs shrink to two characters."""
 
     def __missing__(self, word: str) -> int:
-        shape = _LETTERS.sub(lambda m: "A" if m[0].isupper() and len(m[0]) > 1 else "Aa" if m[0][0].isupper() else "a", word[:64])
+        shape = _LETTERS.sub(lambda m: "A" if m[0].isupper() and len(m[0]) > 1 else "Aa" if m[0][0].isupper() else "a", word)
         shape = re.sub(r"(.)\1+", r"\1\1", re.sub(r"\d", "0", shape))
         h = 2166136261
         for b in shape.encode():
             h = (h ^ b) * 16777619 % (1 << 32)
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        self[word] = h % (FEATURES - 8)
-        return self[word]
+        number = h % (FEATURES - 8)
+        if len(word) <= _LONGEST_CACHED:
+            if len(self) >= _CACHED_WORDS:
+                self.clear()
+            self[word] = number
+        return number
 
 
 def features(text: str, shapes: Shapes) -> np.ndarray:

@@ -70,6 +70,15 @@ def test_label_model_finds_the_better_labeller():
     assert chance["111-"] > 0.9 > 0.1 > chance["001-"]
 
 
+def test_word_shapes_cover_the_whole_word():
+    shapes = quality.Shapes()
+    start = "字" * 80
+    assert len({shapes[start], shapes[start + "。"], shapes[start + "|#12"]}) == 3
+    assert not shapes
+    assert shapes["Word,"] == shapes["Other,"]
+    assert len(shapes) == 2
+
+
 def test_quality_separates_prose_from_junk(spark):
     rng = random.Random(3)
     junk = [lambda: " ".join(w for w in rng.choices(WORDS, k=5) for _ in range(15)),
