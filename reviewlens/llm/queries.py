@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reviewlens.llm import (
     decontamination,
     exact_dedup,
+    filter_audit,
     mixing,
     personal_data,
     quality,
@@ -130,3 +131,25 @@ def documents_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = load_table(spark, sf_dir, "documents")
     scored = docs.select("doc_id", quality.quality_scorer(quality.train_quality(docs))("text").alias("score"))
     return scored.withColumn("kept", F.col("score") >= 0.5)
+
+
+def documents_filter_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five common filters remove in every order, for each language.
+
+    A removes texts under 100 words, B those with fewer than 80% distinct words, C those with over 10% capitals,
+    D those with any of ``#$%&*|``, and E copies of a document with a smaller id.
+    """
+    labels = load_table(spark, sf_dir, "labels").groupBy("doc_id").agg(
+        F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
+    read = load_table(spark, sf_dir, "documents").select(
+        "doc_id", F.coalesce("lang", F.lit("")).alias("part"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"),
+        filter_audit.facts()("text").alias("f"))
+    checks = {
+        "A": F.col("f.n_words") < 100,
+        "B": 100 * F.col("f.n_distinct_words") < 80 * F.col("f.n_words"),
+        "C": 100 * F.col("f.n_capitals") > 10 * F.col("f.n_chars"),
+        "D": F.col("f.n_symbols") > 0,
+    }
+    rows = read.select("doc_id", "part", "digest", filter_audit.failed_filters(checks).alias("failed")).join(labels, "doc_id", "left")
+    failures = filter_audit.count_failures(rows.fillna(0, ["good", "toxic"]), ["good", "toxic"], copy_bit=1 << len(checks))
+    return filter_audit.audit_orders(failures, "ABCDE", {"good": "good_lost", "toxic": "toxic_lost"})

@@ -81,6 +81,14 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[list[bytes]]:
         yield held
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for the bytes of each span; equal bytes have equal hashes in every process."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(data * _powers(_BASE, len(data)), out=sums[1:])
+    h = (sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts]
+    return mix(h + (ends - starts).astype(np.uint64))
+
+
 def _hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and hashes of the words in lower-cased bytes where 0 separates words."""
     inside = np.zeros(len(data) + 2, np.int8)
@@ -89,10 +97,7 @@ def _hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     if len(starts) == 0:
         return starts, ends, np.zeros(0, np.uint64)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(data * _powers(_BASE, len(data)), out=sums[1:])
-    h = (sums[ends] - sums[starts]) * _powers(_INVERSE, len(data))[starts]
-    return starts, ends, mix(h + (ends - starts).astype(np.uint64))
+    return starts, ends, hash_spans(data, starts, ends)
 
 
 def hashed_words(texts: list[bytes], table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
