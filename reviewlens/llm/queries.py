@@ -18,6 +18,7 @@ from reviewlens.llm import (
     mixing,
     personal_data,
     quality,
+    quality_rules,
     secrets,
     shingle_join,
     token_counts,
@@ -153,3 +154,16 @@ def documents_filter_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = read.select("doc_id", "part", "digest", filter_audit.failed_filters(checks).alias("failed")).join(labels, "doc_id", "left")
     failures = filter_audit.count_failures(rows.fillna(0, ["good", "toxic"]), ["good", "toxic"], copy_bit=1 << len(checks))
     return filter_audit.audit_orders(failures, "ABCDE", {"good": "good_lost", "toxic": "toxic_lost"})
+
+
+def documents_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Statistics of every document, and whether it is kept.
+
+    Texts of under 20 words, and those with over 30% of their words in repeated runs, fail; boosted trees judge the others.
+    """
+    docs = load_table(spark, sf_dir, "documents")
+    trees = quality_rules.train_rules(docs, load_table(spark, sf_dir, "labels").where(~_held_out()))
+    found = docs.select("doc_id", quality_rules.statistics("text").alias("s")).select(
+        "doc_id", *(F.col(f"s.{c}") for c in quality_rules.COUNTS), quality_rules.rule_score(trees)("s.measures").alias("score"))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return found.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= 0.5))

@@ -13,13 +13,14 @@ import numpy as np
 
 from reviewlens.llm.words import SLICE_BYTES, hash_spans, mix
 
-#: What the transducer writes.
+#: What the transducer writes; the i-th group of symbols has the bit SYMBOL << i.
 WORD_START, CAPITAL, CHARACTER, SYMBOL = 1, 2, 4, 8
 
 
-def transducer(symbols: str) -> tuple[np.ndarray, np.ndarray]:
+def transducer(*symbols: str) -> tuple[np.ndarray, np.ndarray]:
     """``(next_state, written)``: tables over a byte, and over a state and a byte.
 
+    ``symbols`` are up to five groups of ASCII characters to count.
     A word ends at space, tab, line feed, vertical tab, form feed and carriage return. The next
     state depends on the byte alone, which lets the whole input run at once.
     """
@@ -28,7 +29,8 @@ def transducer(symbols: str) -> tuple[np.ndarray, np.ndarray]:
     written[0, ~gap] |= WORD_START
     written[:, ord("A"):ord("Z") + 1] |= CAPITAL
     written[:, (np.arange(256) & 0xC0) != 0x80] |= CHARACTER
-    written[:, list(symbols.encode("ascii"))] |= SYMBOL
+    for i, group in enumerate(symbols):
+        written[:, list(group.encode("ascii"))] |= SYMBOL << i
     return (~gap).astype(np.uint8), written
 
 
@@ -83,7 +85,8 @@ def word_hashes(found: Pass) -> np.ndarray:
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         if a < b:
             low, high = found.starts[a], found.ends[b - 1]
-            out[a:b] = hash_spans(found.data[low:high], found.starts[a:b] - low, found.ends[a:b] - low)
+            # One more than each byte: a zero would not count.
+            out[a:b] = hash_spans(found.data[low:high] + np.uint16(1), found.starts[a:b] - low, found.ends[a:b] - low)
     return out
 
 
