@@ -13,9 +13,9 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -24,16 +24,11 @@ from tokenizers import Tokenizer
 
 from reviewlens.llm.words import strings
 
-#: A worker forgets its cached pieces when it holds this many; longer pieces than KEPT_LENGTH are never kept.
-CACHE_PIECES = 500_000
+#: Pieces that a worker remembers beside the frequent ones; longer pieces than KEPT_LENGTH are never kept.
+CACHE_PIECES = 300_000
 KEPT_LENGTH = 64
 
-# Letters whose class every Unicode version agrees on, marks that never start a contraction or a special token, and
-# line feeds that stand alone: the tokenizer takes each such run as a pre-token of its own.
-_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ɏ]+", r"[!-&(-/:;=-@\[-`{-~]+"
-_PLAIN_PIECE = re.compile(f"(?:{_LETTERS}|{_MARKS})(?:{_LETTERS}|{_MARKS}|\n(?!\n))*")
-_PLAIN_TOKENS = re.compile(f" ?{_LETTERS}| ?{_MARKS}|\n")
-
+_SOLID = re.compile(r"\S+")
 _UNSAFE_SPACE = re.compile(r"\s (?=\s|\Z)")
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -53,10 +48,15 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def n_ids(ids: bytes) -> int:
+    """How many ids of four bytes there are."""
+    return len(ids) // 4
+
+
 class PieceEncoder:
-    """Looks up what ``value`` makes of the token ids of each piece."""
+    """Looks up what ``value`` makes of the token ids of each piece, given as unsigned 32-bit little-endian integers."""
 
-    def __init__(self, tokenizer: str, value: Callable[[list[int]], object], frequent: dict[str, object] | None = None):
+    def __init__(self, tokenizer: str, value: Callable[[bytes], object], frequent: dict[str, object] | None = None):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker a core
         spec = json.loads(tokenizer)
         pre = spec.get("pre_tokenizer") or {}
@@ -68,43 +68,57 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        # An added token cannot be part of a plain piece if it holds a character that no plain piece has.
-        self.plain = all(re.search(r"[<'0-9]", t["content"]) for t in spec.get("added_tokens", ()))
-        letters, merge = byte_letters(), self.tokenizer.model.tokenize
-        self.pre_token = lru_cache(100_000)(
-            lambda p: tuple([t.id for t in merge(p.encode().decode("latin-1").translate(letters))]))
+        # How many bytes of text each token id stands for; letters of a byte-level vocabulary are bytes.
+        sizes = {i: len(word) for word, i in spec["model"]["vocab"].items()} | {
+            t["id"]: len(t["content"].encode()) for t in spec.get("added_tokens", ())}
+        self.token_bytes = np.zeros(max(sizes) + 1, np.int64)
+        self.token_bytes[list(sizes)] = list(sizes.values())
         self.value = value
         self.frequent = frequent or {}
         self.after_space, self.first = dict(self.frequent), {}
+        self.again: set[str] = set()  # cached pieces that later texts had too
         self.long: list[tuple[dict, str]] = []  # to be forgotten after the texts at hand
 
-    def _learn(self, known: dict, base: dict, pieces: set[str], before: str) -> None:
-        new = pieces.difference(known)
-        if len(known) + len(new) > CACHE_PIECES:
-            known.clear()
-            known.update(base)
-            new = pieces.difference(known)
+    def _make_room(self, n: int) -> None:
+        """Before the cache grows beyond its limit, pieces that came only once are forgotten."""
+        if len(self.first) > CACHE_PIECES // 10:
+            self.first.clear()
+        if len(self.after_space) + n > len(self.frequent) + CACHE_PIECES:
+            kept = {p: self.after_space[p] for p in self.again if p in self.after_space} if len(self.again) < CACHE_PIECES // 2 else {}
+            self.after_space = self.frequent | kept
+            self.again.clear()
+
+    def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for some in batched(texts, 1024):
+            for e in self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False):
+                yield np.array(e.ids, "<u4")
+
+    def _learn(self, known: dict, new: set[str], before: str) -> None:
+        """Encode pieces with ``before`` in front. Those without white space are encoded side by side and told apart by their bytes."""
         self.long += [(known, p) for p in new if len(p) > KEPT_LENGTH]
-        odd = []
-        for piece in new:
-            if self.plain and _PLAIN_PIECE.fullmatch(piece):
-                ids = ()
-                for pre_token in _PLAIN_TOKENS.findall(before + piece):
-                    ids += self.pre_token(pre_token)
-                known[piece] = self.value(ids)
-            else:
-                odd.append(piece)
-        for some in batched(odd, 4096):
-            encoded = self.tokenizer.encode_batch_fast([before + p for p in some], add_special_tokens=False)
-            known.update(zip(some, (self.value(e.ids) for e in encoded), strict=True))
+        solid = [p for p in new if before and _SOLID.fullmatch(p)]
+        odd = list(new.difference(solid))
+        known.update(zip(odd, (self.value(ids.tobytes()) for ids in self._encode([before + p for p in odd])), strict=True))
+        groups = [solid[i:i + 128] for i in range(0, len(solid), 128)]
+        for group, ids in zip(groups, self._encode([before + before.join(g) for g in groups]), strict=True):
+            ends = np.cumsum([len(p) if p.isascii() else len(p.encode()) for p in group]) + len(before) * np.arange(1, len(group) + 1)
+            cuts = (4 * np.searchsorted(np.cumsum(self.token_bytes[ids]), ends) + 4).tolist()
+            raw, start = ids.tobytes(), 0
+            for piece, end in zip(group, cuts, strict=True):
+                known[piece] = self.value(raw[start:end])
+                start = end
 
     def encode(self, texts: Iterable[str]) -> Iterator[list]:
         """For each text, the values of its pieces in order."""
         for some in _by_size(texts):
             split = [split_pieces(t) for t in some]
             heads = [p.pop(0) for p in split]
-            self._learn(self.first, {}, set(heads), "")
-            self._learn(self.after_space, self.frequent, set().union(*split), " ")
+            pieces = set().union(*split)
+            self._make_room(len(pieces))
+            self._learn(self.first, set(heads).difference(self.first), "")
+            new = pieces.difference(self.after_space)
+            self.again |= pieces - new
+            self._learn(self.after_space, new, " ")
             for head, rest in zip(heads, split, strict=True):
                 yield [self.first[head], *map(self.after_space.__getitem__, rest)]
             for known, piece in self.long:
@@ -124,11 +138,11 @@ def _by_size(texts: Iterable[str], limit: int = 1_000_000) -> Iterator[list[str]
         yield held
 
 
-def frequent_pieces(tokenizer: str, value: Callable[[list[int]], object]) -> dict[str, object]:
+def frequent_pieces(tokenizer: str, value: Callable[[bytes], object]) -> dict[str, object]:
     """First tier: every vocabulary entry that is a word after a space, with the value of its tokens."""
     words = [w[1:] for w in json.loads(tokenizer)["model"]["vocab"] if w[:1] == "Ġ" and w[1:].isascii() and w[1:].isalnum()]
     encoder = PieceEncoder(tokenizer, value)
-    encoder._learn(encoder.after_space, {}, set(words), " ")
+    encoder._learn(encoder.after_space, set(words), " ")
     return encoder.after_space
 
 
@@ -141,7 +155,7 @@ def read_tokenizer(path: str) -> str:
 _ENCODERS: dict[tuple, PieceEncoder] = {}
 
 
-def worker_encoder(tokenizer: str, value: Callable[[list[int]], object], frequent: dict[str, object]) -> PieceEncoder:
+def worker_encoder(tokenizer: str, value: Callable[[bytes], object], frequent: dict[str, object]) -> PieceEncoder:
     """This process's encoder for a tokenizer; its cache serves one task after another."""
     key = (hash(tokenizer), value.__name__)
     if key not in _ENCODERS:
@@ -157,11 +171,11 @@ def token_counter(spark: SparkSession, tokenizer_path: str) -> Callable:
     of a byte-level BPE; only the machine that starts the job needs to see it.
     """
     spec = read_tokenizer(tokenizer_path)
-    shared = spark.sparkContext.broadcast((spec, frequent_pieces(spec, len)))
+    shared = spark.sparkContext.broadcast((spec, frequent_pieces(spec, n_ids)))
 
     @F.arrow_udf(T.LongType())
     def token_count(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = worker_encoder(shared.value[0], len, shared.value[1])
+        encoder = worker_encoder(shared.value[0], n_ids, shared.value[1])
         for batch in texts:
             yield pa.array([sum(x) for x in encoder.encode(strings(batch))], pa.int64())
 

@@ -16,7 +16,6 @@ The files are Parquet, one row per block, which any storage that Spark writes to
 
 from __future__ import annotations
 
-import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -133,11 +132,6 @@ class Decoder:
         return self.ids[np.repeat(self.starts[symbols] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
 
 
-def id_bytes(ids: list[int]) -> bytes:
-    """Ids as unsigned 32-bit little-endian integers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 def _block(shard: int, first: int, doc_ids: list, encoded: list[bytes]) -> pa.RecordBatch:
     tokens = np.array([len(e) // 4 for e in encoded], np.int64)
     symbols, rules, doc_symbols, base = compress(np.frombuffer(b"".join(encoded), "<u4"), tokens)
@@ -157,11 +151,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     does by default; nothing is added or cut off.
     """
     spec = read_tokenizer(tokenizer_path)
-    shared = docs.sparkSession.sparkContext.broadcast((spec, frequent_pieces(spec, id_bytes)))
-    end = b"" if end_id is None else id_bytes([end_id])
+    shared = docs.sparkSession.sparkContext.broadcast((spec, frequent_pieces(spec, bytes)))
+    end = b"" if end_id is None else end_id.to_bytes(4, "little")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(shared.value[0], id_bytes, shared.value[1])
+        encoder = worker_encoder(shared.value[0], bytes, shared.value[1])
         shard, first, size = TaskContext.get().partitionId(), 0, 0
         doc_ids, encoded = [], []
         for batch in batches:

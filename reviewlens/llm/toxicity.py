@@ -38,7 +38,7 @@ REPORTS = frozenset("said says wrote claimed called quoted reported sagte schrie
 
 _WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?|[.!?;:\n]+")
 _PREFIXES = range(3, 9)
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 200_000
 
 #: Symbols: insult, threat, target, negation, report and end of clause.
 INSULT, THREAT, TARGET, NEGATION, REPORT, END = "ITYNR|"

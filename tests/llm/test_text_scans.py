@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+from array import array
 
 import pytest
 from tokenizers import Tokenizer
@@ -89,10 +90,11 @@ SPACED = ["word", " ", "  ", "\n", "\t", "'s", "'", "!", "é", " ", " ", "\x1
 
 def test_pieces_have_the_tokens_of_the_whole_text():
     library = Tokenizer.from_file(_tokenizer_path())
-    encoder = token_counts.PieceEncoder(token_counts.read_tokenizer(_tokenizer_path()), list)
+    encoder = token_counts.PieceEncoder(token_counts.read_tokenizer(_tokenizer_path()), bytes)
     texts = [t or "" for t in ODD_TEXTS] + random_texts(SPACED, 5000, 3)
     for text, pieces in zip(texts, encoder.encode(texts), strict=True):
-        assert sum(pieces, []) == library.encode(text, add_special_tokens=False).ids, repr(text)
+        ids = array("I", b"".join(pieces)).tolist()
+        assert ids == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_token_counts(spark, monkeypatch):
@@ -107,7 +109,7 @@ def test_token_counts(spark, monkeypatch):
 
 def test_token_counts_refuse_other_tokenizers():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f, pytest.raises(ValueError):
-        token_counts.PieceEncoder(f.read(), len)
+        token_counts.PieceEncoder(f.read(), bytes)
 
 
 @pytest.mark.parametrize("keep", ["smallest", "largest"])
