@@ -48,15 +48,26 @@ def recommended_by_similar_users(reviews: DataFrame, pairs: DataFrame, min_score
 
     ``pairs`` holds ``user1, user2, n_common``. A product needs ``min_supporters`` similar users who like it; its strength
     is the sum of what the user has in common with them. The ``k`` highest strengths per user stay, with ties.
+
+    A very active reviewer likes a large part of all products and is similar to many users, which would give most of the
+    joined rows. But of two or more supporters, at least one is someone else. So the products come from
+    the others, and the busiest reviewer's support is added to those found.
     """
     both = F.explode(F.array(F.struct(F.col("user1").alias("user_id"), F.col("user2").alias("supporter")),
                              F.struct(F.col("user2").alias("user_id"), F.col("user1").alias("supporter"))))
     similar = pairs.select(both.alias("p"), "n_common").select("p.*", "n_common")
     liked = affinity.distinct_likes(reviews, min_score).withColumnRenamed("user_id", "supporter")
     known = reviews.where(counted_review(need_time=False)).select("user_id", "product_id").distinct()
-    supported = similar.join(liked, "supporter").groupBy("user_id", "product_id").agg(
-        F.count(F.lit(1)).alias("n_supporters"), F.sum("n_common").alias("strength")).where(
-        F.col("n_supporters") >= min_supporters)
-    new = supported.join(known, ["user_id", "product_id"], "left_anti")
+    busiest = F.broadcast(liked.groupBy("supporter").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "supporter").limit(
+        1 if min_supporters > 1 else 0).select("supporter"))
+    supported = similar.join(liked.join(busiest, "supporter", "left_anti"), "supporter").groupBy("user_id", "product_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("n_common").alias("common")).where(F.col("n") >= min_supporters - 1)
+    near = similar.join(busiest, "supporter", "left_semi").select("user_id", F.col("n_common").alias("own_common"))
+    own = liked.join(busiest, "supporter", "left_semi").select("product_id", F.lit(1).alias("own"))
+    added = F.col("own").isNotNull() & F.col("own_common").isNotNull()
+    counted = supported.join(near, "user_id", "left").join(own, "product_id", "left").select(
+        "user_id", "product_id", (F.col("n") + added.cast("long")).alias("n_supporters"),
+        (F.col("common") + F.when(added, F.col("own_common")).otherwise(0)).alias("strength")).where(F.col("n_supporters") >= min_supporters)
+    new = counted.join(known, ["user_id", "product_id"], "left_anti")
     return ranking.top_k_with_ties(new, "user_id", "strength", k).select(
         "user_id", "product_id", "n_supporters", "strength", "rank")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions import counted_review
-from reviewlens.operators import affinity
+from reviewlens.operators import affinity, inner_products
 from reviewlens.session import checkpoint_root
 
 
@@ -56,8 +56,7 @@ class RatingModel:
     """ALS factors of mean-centred ratings; predictions add the mean back.
 
     Centring lets the factors model deviations from the overall mean, so an
-    unknown taste predicts the mean rather than zero. A constant shift never
-    reorders one user's predictions, so top-k lists come straight from ALS.
+    unknown taste predicts the mean rather than zero.
     """
 
     def __init__(self, als_model, mean: float):
@@ -71,13 +70,6 @@ class RatingModel:
         out = self.als.transform(df)
         return out.withColumn("prediction", F.col("prediction") + F.lit(self.mean))
 
-    def recommendForUserSubset(self, users: DataFrame, n: int) -> DataFrame:
-        """Top ``n`` ``(item, rating)`` per user, on the rating scale."""
-        recs = self.als.recommendForUserSubset(users, n)
-        shift = F.transform("recommendations", lambda r: F.struct(
-            r["item"].alias("item"), (r["rating"] + F.lit(self.mean)).alias("rating")))
-        return recs.select("user", shift.alias("recommendations"))
-
 
 def fit_factors(indexed: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.5,
                 implicit: bool = False, seed: int = 7) -> RatingModel:
@@ -109,42 +101,31 @@ def rating_factorization(reviews: DataFrame, rank: int = 10, max_iter: int = 10,
     return u.unionByName(p).unionByName(mean)
 
 
-def top_unreviewed(model, indexed: DataFrame, users: DataFrame, products: DataFrame,
+def top_unreviewed(model: RatingModel, indexed: DataFrame, users: DataFrame, products: DataFrame,
                    k: int = 10) -> DataFrame:
     """Each user's ``k`` best-predicted products among those the user never reviewed.
 
-    Users are grouped by review count into power-of-two tiers; a tier with
-    up to 2**t reviewed products asks the model for its users' top k + 2**t
-    products, so after removing reviewed products at least k remain (when
-    that many exist), and no user asks for more than about twice its own
-    count plus k. Ties in predicted score break by product id.
+    A prediction is the mean plus an inner product of factors, so the products come from
+    :func:`inner_products.best_unseen`, which skips most pairs. Only those in ``users`` get any. Ties in predicted score rank by product id.
     """
-    reviewed = indexed.select("user", "item")
-    counts = reviewed.groupBy("user").agg(F.count(F.lit(1)).alias("n"))
-    tiers = counts.withColumn("tier", F.ceil(F.log2(F.col("n"))).cast("int"))
-    tier_ids = sorted(r.tier for r in tiers.select("tier").distinct().collect())
-    recs = None
-    for t in tier_ids:
-        subset = tiers.where(F.col("tier") == t).select("user")
-        part = model.recommendForUserSubset(subset, k + 2 ** t)
-        recs = part if recs is None else recs.unionByName(part)
-    if recs is None:
-        return indexed.sparkSession.createDataFrame(
-            [], "user_id string, product_id string, predicted_score double, rank bigint")
-    flat = recs.select("user", F.explode("recommendations").alias("r")).select(
-        "user", F.col("r.item").alias("item"), F.col("r.rating").cast("double").alias("predicted_score"))
-    fresh = flat.join(reviewed, ["user", "item"], "left_anti")
-    named = fresh.join(users, "user").join(products, "item")
+    best = inner_products.best_unseen(
+        model.userFactors.select(F.col("id").alias("user"), "features").join(users, "user", "left_semi"), model.itemFactors.select(F.col("id").alias("item"), "features"),
+        indexed.select("user", "item"), k, model.als.rank)
     order = Window.partitionBy("user_id").orderBy(F.desc("predicted_score"), F.asc("product_id"))
-    return (named.withColumn("rank", F.row_number().over(order).cast("long"))
-            .where(F.col("rank") <= k)
-            .select("user_id", "product_id", "predicted_score", "rank"))
+    return (best.join(users, "user").join(products, "item")
+            .select("user_id", "product_id", (F.col("score") + F.lit(model.mean)).alias("predicted_score"))
+            .withColumn("rank", F.row_number().over(order).cast("long")))
+
 
+def predicted_top_products_per_user(reviews: DataFrame, k: int = 10, rank: int = 10, max_iter: int = 10, reg: float = 0.5,
+                                    only_users: DataFrame | None = None) -> DataFrame:
+    """Fit factors to the mean scores, then recommend each user's top ``k`` new products.
 
-def predicted_top_products_per_user(reviews: DataFrame, k: int = 10, rank: int = 10,
-                                    max_iter: int = 10, reg: float = 0.5) -> DataFrame:
-    """Fit factors to the mean scores, then recommend each user's top ``k`` new products."""
+    The factors rest on all reviews; ``only_users`` (``user_id``) limits who gets recommendations.
+    """
     indexed, users, products = indexed_ratings(user_product_ratings(reviews))
+    if only_users is not None:
+        users = users.join(only_users, "user_id", "left_semi")
     model = fit_factors(indexed, rank, max_iter, reg)
     return top_unreviewed(model, indexed, users, products, k)
 

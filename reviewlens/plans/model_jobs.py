@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators import approx, factorization
+from reviewlens.operators import approx, backtest, factorization
 from reviewlens.sources.tables import load_reviews
 
 
@@ -46,3 +46,8 @@ def predicted_top_products_per_user(spark: SparkSession, data_dir: str) -> DataF
 def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users grouped into eight taste clusters from what they liked."""
     return factorization.user_taste_clusters(load_reviews(spark, data_dir))
+
+
+def recommender_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, products recommended from reviews before 2013, and how many of them the user liked later."""
+    return backtest.recommender_backtest(load_reviews(spark, data_dir))
