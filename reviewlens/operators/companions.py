@@ -9,6 +9,41 @@ from reviewlens.functions import counted_review
 from reviewlens.operators import affinity, ranking
 
 
+def _without_busiest(likes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The likes of the user who has most, and everyone else's."""
+    busiest = likes.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "user_id").limit(1).select("user_id")
+    return likes.join(busiest, "user_id", "left_semi"), likes.join(busiest, "user_id", "left_anti")
+
+
+def _product_pairs(likes: DataFrame) -> DataFrame:
+    """``product1, product2, user_id`` for each two products that a user likes."""
+    swapped = likes.select(F.col("user_id").alias("product_id"), F.col("product_id").alias("user_id"))
+    return affinity.co_raters(swapped).select(
+        F.col("user1").alias("product1"), F.col("user2").alias("product2"), F.col("product_id").alias("user_id"))
+
+
+def _common_likers(pairs: DataFrame, own: DataFrame, min_common: int) -> DataFrame:
+    """``product1, product2, n_common`` from everyone else's pairs, and the busiest user as ``own`` if that one likes both too."""
+    counted = pairs.groupBy("product1", "product2").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_common - 1)
+    both = F.when(F.col("own1") == F.col("own2"), F.col("own1"))
+    return (counted.join(own.select(F.col("product_id").alias("product1"), F.col("user_id").alias("own1")), "product1", "left")
+            .join(own.select(F.col("product_id").alias("product2"), F.col("user_id").alias("own2")), "product2", "left")
+            .select("product1", "product2", (F.col("n") + both.isNotNull().cast("long")).alias("n_common"), both.alias("own"))
+            .where(F.col("n_common") >= min_common))
+
+
+def pairs_with_likers(likes: DataFrame, min_common: int = 3) -> DataFrame:
+    """``product1, product2, user_id``: who likes both, for pairs with ``min_common`` (two or more) common likers.
+
+    As in :func:`products_liked_together`, the products of the busiest user are never paired among themselves.
+    """
+    own, others = _without_busiest(likes)
+    pairs = _product_pairs(others)
+    common = _common_likers(pairs, own, min_common)
+    return pairs.join(common, ["product1", "product2"], "left_semi").unionByName(
+        common.where("own IS NOT NULL").select("product1", "product2", F.col("own").alias("user_id")))
+
+
 def products_liked_together(reviews: DataFrame, min_score: int = 4, min_common: int = 3) -> DataFrame:
     """Ordered pairs of products with at least ``min_common`` common likers, their share and lift.
 
@@ -22,18 +57,10 @@ def products_liked_together(reviews: DataFrame, min_score: int = 4, min_common:
     likes = affinity.distinct_likes(reviews, min_score)
     n_likers = likes.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_likers"))
     likes = likes.join(n_likers.where(F.col("n_likers") >= min_common).select("product_id"), "product_id", "left_semi")
-    busiest = likes.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "user_id").limit(1)
-    own = likes.join(busiest.select("user_id"), "user_id", "left_semi").select("product_id", F.lit(1).alias("own"))
-    others = likes.join(busiest.select("user_id"), "user_id", "left_anti").select(
-        F.col("user_id").alias("product_id"), F.col("product_id").alias("user_id"))
-    counted = affinity.co_raters(others).groupBy("user1", "user2").agg(F.count(F.lit(1)).alias("n")).where(
-        F.col("n") >= min_common - 1)
-    pairs = (counted.join(own.withColumnsRenamed({"product_id": "user1", "own": "own1"}), "user1", "left")
-             .join(own.withColumnsRenamed({"product_id": "user2", "own": "own2"}), "user2", "left")
-             .select("user1", "user2", (F.col("n") + F.coalesce(F.col("own1") * F.col("own2"), F.lit(0))).alias("n_common"))
-             .where(F.col("n_common") >= min_common))
-    both = F.explode(F.array(F.struct(F.col("user1").alias("product_id"), F.col("user2").alias("also_liked_id")),
-                             F.struct(F.col("user2").alias("product_id"), F.col("user1").alias("also_liked_id"))))
+    own, others = _without_busiest(likes)
+    pairs = _common_likers(_product_pairs(others), own, min_common)
+    both = F.explode(F.array(F.struct(F.col("product1").alias("product_id"), F.col("product2").alias("also_liked_id")),
+                             F.struct(F.col("product2").alias("product_id"), F.col("product1").alias("also_liked_id"))))
     ordered = pairs.select(both.alias("p"), "n_common").select("p.*", "n_common")
     n_users = affinity.distinct_likes(reviews, min_score).agg(F.count_distinct("user_id")).first()[0]
     return (ordered.join(n_likers, "product_id")

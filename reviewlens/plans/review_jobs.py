@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import MONTH_FUNCTION, register_functions
 
-from reviewlens.operators import activity, affinity, companions, quality
+from reviewlens.operators import activity, affinity, companions, product_sets, quality
 from reviewlens.sources.tables import load_reviews
 
 def co_rater_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,3 +143,8 @@ def repeat_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who reviewed one product more than once."""
     reviews = load_reviews(spark, data_dir)
     return quality.repeat_reviews(reviews)
+
+
+def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of three or more products that at least three users all liked, each in its fullest form."""
+    return product_sets.frequent_product_sets(load_reviews(spark, data_dir))
