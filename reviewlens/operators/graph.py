@@ -9,9 +9,10 @@ the Spark driver only reads one number per round: how much changed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.operators import affinity
 from reviewlens.session import checkpoint_root
 
 
@@ -161,3 +162,46 @@ def pagerank(edges: DataFrame, a: str = "src", b: str = "dst", damping: float =
         if moved["most"] * damping / (1.0 - damping) <= rel_tol * moved["least"]:
             return ranks.select("node", "pagerank")
     raise RuntimeError(f"pagerank did not converge in {max_rounds} rounds")
+
+
+def core_numbers(edges: DataFrame, a: str = "src", b: str = "dst", block_size: int = ARC_BLOCK) -> DataFrame:
+    """``(node, core)``: the largest k for which the node is in a group where everyone has k neighbours within the group.
+
+    Peeling off the nodes of the lowest degree again and again gives these numbers one after another. Here all nodes are peeled at
+    once: a node starts with its degree, and in each round keeps the largest k for which k of its neighbours still
+    have k or more. The numbers only fall and end at the cores, so the rounds stop when their sum stays the same.
+    """
+    arcs = _checkpoint(undirected(edges, a, b))
+    spread, salts = _salted(arcs, "src", "dst", block_size)
+    cores = _checkpoint(arcs.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("core")).join(salts, "node"))
+    total, before = cores.agg(F.sum("core")).first()[0], None
+    at_least = F.sum("n").over(Window.partitionBy("node").orderBy(F.desc("value")))
+    while total != before:
+        # A node's neighbours are counted by value before they meet, so a hub is a few rows by then.
+        values = (spread.join(_replicated(cores, "src"), ["src", "salt"])
+                  .groupBy(F.col("dst").alias("node"), F.col("core").alias("value")).agg(
+                      F.count(F.lit(1)).alias("n"), F.first("other_salts").alias("n_salts")))
+        cores = _checkpoint(values.withColumn("at_least", at_least).groupBy("node").agg(
+            F.max(F.least("value", "at_least")).alias("core"), F.first("n_salts").alias("n_salts")))
+        total, before = cores.agg(F.sum("core")).first()[0], total
+    return cores.select("node", "core")
+
+
+def triangles(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
+    """``(node, n_neighbours, n_triangles, closeness)``: how many pairs of a node's neighbours are neighbours themselves.
+
+    ``closeness`` is their share of all such pairs, null for a node with one neighbour. Each edge points to the end with more
+    neighbours. A triangle is then found once, from its corner with the fewest, and no node points to more
+    than the root of twice the number of edges, however many neighbours it has.
+    """
+    arcs = _checkpoint(undirected(edges, a, b))
+    degree = _checkpoint(arcs.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("n")))
+    place = {end: degree.select(F.col("node").alias(end), F.struct("n", "node").alias(f"{end}_place")) for end in ("src", "dst")}
+    upward = arcs.join(place["src"], "src").join(place["dst"], "dst").where("src_place < dst_place")
+    corners = affinity.co_raters(upward.select(F.col("src").alias("product_id"), F.col("dst").alias("user_id")))
+    closed = corners.join(arcs.select(F.col("src").alias("user1"), F.col("dst").alias("user2")), ["user1", "user2"])
+    counted = closed.select(F.explode(F.array("product_id", "user1", "user2")).alias("node")).groupBy("node").agg(
+        F.count(F.lit(1)).alias("n_triangles"))
+    n = F.col("n_neighbours")
+    return degree.withColumnRenamed("n", "n_neighbours").join(counted, "node", "left").fillna(0, ["n_triangles"]).select(
+        "node", "n_neighbours", "n_triangles", F.when(n > 1, F.col("n_triangles") / (n * (n - 1) / 2)).alias("closeness"))

@@ -57,3 +57,18 @@ def pagerank_of_review_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks.select(
         F.when(F.substring("node", 1, 1) == USER_KEY, F.lit("user")).otherwise(F.lit("product")).alias("node_type"),
         F.expr("substring(node, 2)").alias("node_id"), "pagerank")
+
+
+def similar_user_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each user sits in the similar-users graph: the core number."""
+    folder = run_folder(spark, "similar-user-cores", None)
+    pairs = stored_similar_users(spark, load_reviews(spark, data_dir), folder)
+    return graph.core_numbers(pairs, "user1", "user2").select(F.col("node").alias("user_id"), "core")
+
+
+def similar_user_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user, how many pairs of similar users are similar to each other too."""
+    folder = run_folder(spark, "similar-user-triangles", None)
+    pairs = stored_similar_users(spark, load_reviews(spark, data_dir), folder)
+    return graph.triangles(pairs, "user1", "user2").select(
+        F.col("node").alias("user_id"), F.col("n_neighbours").alias("n_similar"), "n_triangles", "closeness")

@@ -102,3 +102,52 @@ def test_weighted_pagerank_matches_linear_solve(spark):
     got = {r.node_type[0] + r.node_id: r.pagerank for r in graph_jobs.pagerank_of_review_graph(spark, folder).collect()}
     assert set(got) == set(nodes)
     assert max(abs(got[v] / exact[index[v]] - 1) for v in nodes) < 1e-6
+
+
+def _neighbours(edges):
+    out = {}
+    for a, b in edges:
+        out.setdefault(a, set()).add(b)
+        out.setdefault(b, set()).add(a)
+    return out
+
+
+def _peeled(edges):
+    """Core numbers by taking away the node with the fewest neighbours, one at a time."""
+    left, core, k = _neighbours(edges), {}, 0
+    while left:
+        node = min(left, key=lambda x: len(left[x]))
+        k = max(k, len(left[node]))
+        core[node] = k
+        for other in left.pop(node):
+            left[other].discard(node)
+    return core
+
+
+def _closed_pairs(edges):
+    near = _neighbours(edges)
+    return {x: (len(near[x]), sum(b in near[a] for a in near[x] for b in near[x]) // 2) for x in near}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_similar_user_cores_and_triangles(spark, scale):
+    folder = data_dir(scale)
+    pairs = _pairs(folder)
+    assert {r.user_id: r.core for r in graph_jobs.similar_user_cores(spark, folder).collect()} == _peeled(pairs)
+    rows = graph_jobs.similar_user_triangles(spark, folder).collect()
+    assert {r.user_id: (r.n_similar, r.n_triangles) for r in rows} == _closed_pairs(pairs)
+    assert all(r.closeness is None if r.n_similar == 1 else r.closeness == r.n_triangles / (r.n_similar * (r.n_similar - 1) / 2) for r in rows)
+
+
+def test_cores_and_triangles_of_a_random_graph(spark):
+    rng = np.random.default_rng(2)
+    edges = {(f"n{a}", f"n{b}") for a, b in (rng.random((500, 2)) ** 2 * 80).astype(int).tolist() if a != b}
+    edges |= {("n1", f"leaf{i}") for i in range(40)} | {(f"chain{i}", f"chain{i + 1}") for i in range(6)}
+    df = spark.createDataFrame([*edges, ("n1", "n1")], "src string, dst string")
+    assert {r.node: r.core for r in graph.core_numbers(df, block_size=16).collect()} == _peeled(edges)
+    assert {r.node: (r.n_neighbours, r.n_triangles) for r in graph.triangles(df).collect()} == _closed_pairs(edges)
+
+
+def test_no_edges_have_no_cores_or_triangles(spark):
+    none = spark.createDataFrame([], "src string, dst string")
+    assert graph.core_numbers(none).count() == 0 and graph.triangles(none).count() == 0
