@@ -165,3 +165,19 @@ def new_reviewers_per_month(reviews: DataFrame) -> DataFrame:
 def review_months(reviews: DataFrame, tz: str = "UTC") -> DataFrame:
     """Every review (repeats included) with its calendar ``month``, null when time is."""
     return reviews.select("id", "user_id", "product_id", "time", year_month("time", tz).alias("month"))
+
+
+def review_totals_at_all_levels(reviews: DataFrame) -> DataFrame:
+    """``year, month, product_id, n_reviews, n_users, score_sum, avg_score`` for six levels in one table.
+
+    The levels are everything, each year, month and product, and each product by year and by month. Columns outside a
+    row's level are null, but months also show their year. Repeated rows count again.
+
+    Reviews are first summed by month, product and user, and only these sums are copied once per level.
+    """
+    year = F.substring("month", F.lit(1), F.length("month") - 2)
+    sums = monthly_reviews(reviews).groupBy("month", "product_id", "user_id").agg(_n().alias("n"), F.sum("score").alias("score"))
+    levels = [[], ["year"], ["year", "month"], ["product_id"], ["year", "product_id"], ["year", "month", "product_id"]]
+    return sums.withColumn("year", year).groupingSets(levels, "year", "month", "product_id").agg(
+        F.sum("n").alias("n_reviews"), F.count_distinct("user_id").alias("n_users"), F.sum("score").alias("score_sum"),
+        (F.sum("score") / F.sum("n")).alias("avg_score"))

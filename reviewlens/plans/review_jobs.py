@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions import MONTH_FUNCTION, register_functions
-
-from reviewlens.operators import activity, affinity, companions, product_sets, quality
+from reviewlens.operators import activity, affinity, companions, product_sets, quality, timing
 from reviewlens.sources.tables import load_reviews
 
 def co_rater_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,3 +147,18 @@ def repeat_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of three or more products that at least three users all liked, each in its fullest form."""
     return product_sets.frequent_product_sets(load_reviews(spark, data_dir))
+
+
+def coordinated_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of users who keep reviewing the same products within two weeks of each other."""
+    return timing.coordinated_reviewers(load_reviews(spark, data_dir))
+
+
+def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a product gets ten times its usual number of reviews."""
+    return timing.review_bursts(load_reviews(spark, data_dir))
+
+
+def review_totals_at_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review totals by year, month and product, and for their combinations."""
+    return activity.review_totals_at_all_levels(load_reviews(spark, data_dir))
