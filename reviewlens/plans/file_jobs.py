@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators import affinity, ranking
+from reviewlens.operators import affinity, history, ranking
 from reviewlens.plans.affinity_jobs import similar_users_in_stages
 from reviewlens.plans.outputs import publish, run_folder
 from reviewlens.session import fresh_name
@@ -95,6 +95,17 @@ def top_products_per_month_from_files(spark: SparkSession, data_dir: str, output
     return publish(spark, result, folder, {"text": lambda df: ranked_lines(df, "month")})
 
 
+def monthly_top_as_known(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every monthly top five as it stood on each landing day, saved as a table that can be asked for any day.
+
+    :func:`reviewlens.operators.history.as_known_on` gives the ranking of one day. Invalid lines are set aside as in
+    :func:`ingest_review_lines`.
+    """
+    reviews = ingest_review_lines(spark, data_dir, output_dir)
+    landed = reviews.withColumn("landing_day", history.landing_day("file_name"))
+    return catalog.materialize(spark, history.monthly_top_as_known(landed), fresh_name("monthly_top_history"))
+
+
 def top_products_per_user_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per-user top ten from landed lines to 'user_id product_id<TAB>avg_score' files.
 
