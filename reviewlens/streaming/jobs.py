@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reviewlens.operators import affinity, ranking
+from reviewlens.operators import affinity, graph, ranking
 from reviewlens.operators.activity import monthly_reviews
 from reviewlens.schema import LINES, REVIEW_COLUMNS, REVIEWS
 from reviewlens.sources import catalog, lines
@@ -194,6 +194,30 @@ def current_monthly_review_volume(spark: SparkSession, state: str) -> DataFrame:
 
 LIKES_SCHEMA = "product_id string, user_id string"
 TRIPLES_SCHEMA = "user1 string, user2 string, product_id string"
+# Each like and each (pair, product) is stored once, so a snapshot is their union.
+LIKE_MERGES = {"likes": (LIKES_SCHEMA, _distinct), "triples": (TRIPLES_SCHEMA, _distinct)}
+
+
+def _add_likes(ledger: BatchLedger, batch: DataFrame, batch_id: int, attempt: str, min_score: int, block_size: int) -> DataFrame:
+    """Store the batch's new likes and the (pair, product) rows that they complete; returns the latter."""
+    batch.persist()
+    likes = affinity.distinct_likes(batch, min_score)
+    # Only earlier likes of the products in this batch matter; the semi-join
+    # against the batch's (small) product set keeps the rest of the state
+    # out of every shuffle.
+    seen = ledger.read("likes", LIKES_SCHEMA, before_batch=batch_id).join(
+        likes.select("product_id").distinct(), "product_id", "left_semi")
+    new = likes.join(seen, ["product_id", "user_id"], "left_anti").persist()
+    try:
+        among_new = affinity.co_raters(new, block_size)
+        with_old = affinity.pairs_between(
+            new, seen.join(new.select("product_id").distinct(), "product_id", "left_semi"), block_size)
+        ledger.write(new, "likes", batch_id, attempt)
+        ledger.write(among_new.unionByName(with_old), "triples", batch_id, attempt)
+    finally:
+        new.unpersist()
+        batch.unpersist()
+    return ledger.written("triples", TRIPLES_SCHEMA, batch_id, attempt)
 
 
 def start_similar_users(stream: DataFrame, state: str, checkpoint: str, min_score: int = 4,
@@ -206,33 +230,14 @@ def start_similar_users(stream: DataFrame, state: str, checkpoint: str, min_scor
     both. Each (pair, product) is thus stored exactly once, in the batch of
     its later like; a replayed batch reads only earlier batches' state.
     """
-    spark = stream.sparkSession
-    ledger = BatchLedger(spark, state)
+    ledger = BatchLedger(stream.sparkSession, state)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         attempt = ledger.attempt()
-        batch.persist()
-        likes = affinity.distinct_likes(batch, min_score)
-        # Only earlier likes of the products in this batch matter; the semi-join
-        # against the batch's (small) product set keeps the rest of the state
-        # out of every shuffle.
-        seen = ledger.read("likes", LIKES_SCHEMA, before_batch=batch_id).join(
-            likes.select("product_id").distinct(), "product_id", "left_semi")
-        new = likes.join(seen, ["product_id", "user_id"], "left_anti").persist()
-        try:
-            among_new = affinity.co_raters(new, block_size)
-            with_old = affinity.pairs_between(
-                new, seen.join(new.select("product_id").distinct(), "product_id", "left_semi"), block_size)
-            ledger.write(new, "likes", batch_id, attempt)
-            ledger.write(among_new.unionByName(with_old), "triples", batch_id, attempt)
-        finally:
-            new.unpersist()
-            batch.unpersist()
+        _add_likes(ledger, batch, batch_id, attempt, min_score, block_size)
         ledger.commit(batch_id, attempt)
-        _compact(ledger, batch_id, compact_every, merges)
+        _compact(ledger, batch_id, compact_every, LIKE_MERGES)
 
-    # Each like and each (pair, product) is stored once, so a snapshot is their union.
-    merges = {"likes": (LIKES_SCHEMA, _distinct), "triples": (TRIPLES_SCHEMA, _distinct)}
     return run(stream, handle, checkpoint, **kw)
 
 
@@ -243,6 +248,59 @@ def current_similar_users(spark: SparkSession, state: str, min_common: int = 3)
     return overlap.select("user1", "user2", "n_common", "product_ids")
 
 
+# Groups of users connected by similar taste: new similar pairs merge them.
+
+GROUPS_SCHEMA = "user_id string, component string"
+
+
+def _smallest(df: DataFrame) -> DataFrame:
+    return df.groupBy("user_id").agg(F.min("component").alias("component"))
+
+
+def start_user_components(stream: DataFrame, state: str, checkpoint: str, min_score: int = 4, min_common: int = 3,
+                          block_size: int = affinity.DEFAULT_BLOCK_SIZE, compact_every: int = COMPACT_EVERY, **kw) -> StreamingQuery:
+    """Keep the groups of users connected through similar pairs, each named by its smallest user id.
+
+    Likes are kept as in :func:`start_similar_users`. When a batch brings a pair to ``min_common`` products, it links the
+    groups of both users. Only those groups are looked at, each as one node, and only users whose group gets a smaller
+    name are written again. Groups never split, so a user's group is the smallest one ever written.
+    """
+    spark = stream.sparkSession
+    ledger = BatchLedger(spark, state)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        attempt = ledger.attempt()
+        new = _add_likes(ledger, batch, batch_id, attempt, min_score, block_size).groupBy("user1", "user2").agg(F.count(F.lit(1)).alias("new"))
+        before = (ledger.read("triples", TRIPLES_SCHEMA, before_batch=batch_id).join(new, ["user1", "user2"], "left_semi")
+                  .groupBy("user1", "user2").agg(F.count(F.lit(1)).alias("n")))
+        n = F.coalesce("n", F.lit(0))
+        linked = new.join(before, ["user1", "user2"], "left").where((n < min_common) & (n + F.col("new") >= min_common))
+        groups = _smallest(ledger.read("groups", GROUPS_SCHEMA, before_batch=batch_id))
+        links = linked.select("user1", "user2")
+        for end in ("user1", "user2"):  # a user without a group is one of its own
+            links = links.join(groups.select(F.col("user_id").alias(end), F.col("component").alias(f"{end}_group")), end, "left")
+        links = links.select("user1", "user2", *(F.coalesce(f"{end}_group", end).alias(f"{end}_group") for end in ("user1", "user2"))).persist()
+        try:
+            merged = graph.connected_components(links, "user1_group", "user2_group")
+            renamed = groups.withColumnRenamed("component", "node").join(merged.where("node <> component"), "node").select(
+                "user_id", "component")
+            ends = links.select(F.explode(F.array(*(F.struct(F.col(end).alias("user_id"), F.col(f"{end}_group").alias("node")) for end in (
+                "user1", "user2")))).alias("e")).select("e.*").distinct()
+            joined = ends.join(merged, "node", "left").select("user_id", F.coalesce("component", "node").alias("component"))
+            ledger.write(renamed.unionByName(joined), "groups", batch_id, attempt)
+        finally:
+            links.unpersist()
+        ledger.commit(batch_id, attempt)
+        _compact(ledger, batch_id, compact_every, LIKE_MERGES | {"groups": (GROUPS_SCHEMA, _smallest)})
+
+    return run(stream, handle, checkpoint, **kw)
+
+
+def current_user_components(spark: SparkSession, state: str) -> DataFrame:
+    """``user_id, component`` over committed batches, for every user with a similar user."""
+    return _smallest(BatchLedger(spark, state).read("groups", GROUPS_SCHEMA))
+
+
 # Exact-copy removal with Spark's streaming de-duplication state.
 
 def start_dedup_reviews(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -53,6 +53,10 @@ class BatchLedger:
         """Write one output of a micro-batch attempt."""
         df.write.parquet(self._path(name, batch_id, attempt))
 
+    def written(self, name: str, schema: str, batch_id: int, attempt: str) -> DataFrame:
+        """What this attempt has written of an output, before its commit."""
+        return self.spark.read.schema(schema).parquet(self._path(name, batch_id, attempt))
+
     def commit(self, batch_id: int, attempt: str) -> None:
         """Mark an attempt complete; call after all of its outputs are written."""
         self._marker(self._path(COMMITS, batch_id, attempt), batch_id)
