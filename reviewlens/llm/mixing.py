@@ -2,7 +2,8 @@
 
 Each source is a queue of its documents in a shuffled order that depends only on the
 documents, gone through up to ``max_repeats`` times. A document's virtual finish time is
-the number of words its source has handed out with it, divided by the source's weight.
+the number of words its source has handed out with half of it, divided by the source's weight, so a
+source ends above or below its share by half a document at most.
 Taking documents by finish time until the budget is used up gives every source its
 share, and a source that runs dry leaves its share to the others.
 
@@ -87,7 +88,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), max_repeats: i
     timed = _with_source(queued, bases, "source").select(
         "source", "key", "size", F.posexplode(F.transform(
             F.sequence(F.lit(0), F.lit(max_repeats - 1)),
-            lambda r: (r * F.col("source_size") + F.col("up_to") - F.col("base")) / F.col("weight"))).alias("round", "finish"))
+            lambda r: (r * F.col("source_size") + F.col("up_to") - F.col("base") - F.col("size") / 2) / F.col("weight"))).alias("round", "finish"))
     budget = sized.agg(F.sum("size")).first()[0] or 0
     taken = running_total(timed, [F.col("finish"), by_name, F.col("round"), F.col("key")], "size", "spent").where(
         F.col("spent") <= budget)
@@ -96,33 +97,44 @@ def plan_mix(docs: DataFrame, weights: Sequence[int] = (5, 2, 1), max_repeats: i
 
 
 def _with_source(rows: DataFrame, sources: DataFrame, source_col: str) -> DataFrame:
-    renamed = sources.withColumnRenamed("source", "_source")
+    """Each row with its source's plan: the other columns of ``sources``."""
+    key = unused_name(rows, "_source")
+    renamed = sources.withColumnRenamed("source", key)
     if sources.count() <= BROADCAST_SOURCES:
         renamed = F.broadcast(renamed)
-    return rows.join(renamed, rows[source_col].eqNullSafe(F.col("_source"))).drop("_source")
+    return rows.join(renamed, rows[source_col].eqNullSafe(F.col(key))).drop(key)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name`` with as many underscores behind it as it takes to differ from all columns, whatever their case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source") -> DataFrame:
-    """``docs`` with a struct column ``_mix``: ``copies`` (times the mix takes the row), ``source_size`` and ``target``.
+                source_col: str = "source", out: str = "_mix") -> DataFrame:
+    """``docs`` with a struct column ``out``: ``copies`` (times the mix takes the row), ``source_size`` and ``target``.
 
-    Rows that repeat both id and text stand at one place and are taken alike.
+    Rows that repeat both id and text stand at one place and are taken alike. ``out`` must not be a column of ``docs``.
     """
-    joined = _with_source(docs, plan.select("source", F.struct("source_size", "target", "cut").alias("_plan")), source_col)
-    before_cut = (shuffled_key(id_col, text_col) <= F.col("_plan.cut.key")).cast("int")
-    return joined.withColumn("_mix", F.struct(
-        F.when(F.col("_plan.source_size") == 0, F.lit(1))
-        .otherwise(F.coalesce(F.col("_plan.cut.round") + before_cut, F.lit(0))).alias("copies"), "_plan.source_size", "_plan.target",
-    )).drop("_plan")
+    own = unused_name(docs, "_plan")
+    joined = _with_source(docs, plan.select("source", F.struct("source_size", "target", "cut").alias(own)), source_col)
+    before_cut = (shuffled_key(id_col, text_col) <= F.col(f"{own}.cut.key")).cast("int")
+    return joined.withColumn(out, F.struct(
+        F.when(F.col(f"{own}.source_size") == 0, F.lit(1))
+        .otherwise(F.coalesce(F.col(f"{own}.cut.round") + before_cut, F.lit(0))).alias("copies"), f"{own}.source_size", f"{own}.target",
+    )).drop(own)
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as the mix takes it, in no order.
 
-    A source without any words comes back as it is.
+    A source without any words comes back as it is. All columns stay, whatever their names.
     """
     plan = plan_mix(docs, **options)
     names = {k: v for k, v in options.items() if k.endswith("_col")}
-    copies = F.explode(F.sequence(F.lit(1), F.col("_mix.copies")))
-    return (with_copies(docs, plan, **names).where(F.col("_mix.copies") > 0)
-            .withColumn("_copy", copies).drop("_copy", "_mix"))
+    out = unused_name(docs, "_mix")
+    taken = with_copies(docs, plan, **names, out=out).where(F.col(f"{out}.copies") > 0)
+    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(f"{out}.copies"))).alias(unused_name(docs, "_copy"))).select(*docs.columns)

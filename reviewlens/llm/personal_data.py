@@ -33,7 +33,8 @@ _DIGITS = re.compile(r"[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _URL = re.compile(r"://[^\s<>\"']+")
-_ACCOUNT = re.compile(r"(?: (?:number|no\.?|nr\.?))?[ :#=]+([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){4,33})(?![A-Za-z0-9])")
+#: What may stand behind a cue: an IBAN, or up to three capitals and groups of digits.
+_ACCOUNT = re.compile(r"(?: (?:number|no\.?|nr\.?))?[ :#=]+(?:([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})|([A-Z]{0,3}[0-9](?:[ -]?[0-9]){4,19}))(?![A-Za-z0-9])")
 
 
 @cache
@@ -60,6 +61,11 @@ def luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def valid_iban(iban: str) -> bool:
+    """Whether an IBAN without spaces has the right check digits."""
+    return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
+
+
 def _small_parts(address: str) -> bool:
     return all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in address.split("."))
 
@@ -107,8 +113,8 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
                 keep("url", start, start + len(text[start:m.end()].rstrip(".,;:!?)")), True)
         elif last >= behind["account"]:
             m = _ACCOUNT.match(text, last + 1)
-            if m and sum(c.isdigit() for c in m[1]) >= 5:
-                keep("account", m.start(1), m.end(1), True)
+            if m:
+                keep("account", *m.span(m.lastindex), m.lastindex == 2 or valid_iban(m[1].replace(" ", "")))
     return [span for kind in KINDS for span in found.get(kind, ())]
 
 

@@ -46,7 +46,7 @@ def test_targets_and_taken_words(spark, seed):
     for source, size in sizes.items():
         own = [r for r in got if r.source == source]
         assert {(r.source_size, round(r.target, 6)) for r in own} == {(size, round(targets[source], 6))}
-        assert abs(sum(r["size"] * r.copies for r in own) - targets[source]) <= 41
+        assert abs(sum(r["size"] * r.copies for r in own) - targets[source]) <= 21
         assert all(0 <= r.copies <= 3 for r in own)
         assert max(r.copies for r in own) - min(r.copies for r in own) <= 1
     assert run(docs.repartition(11)) == got
@@ -54,6 +54,8 @@ def test_targets_and_taken_words(spark, seed):
 
 def test_mixed_rows_repeat_and_keep_their_columns(spark):
     docs = frame(spark, ["a b c d", "e f", "g"], ["x", "y", "z"]).withColumn("size", F.lit("own"))
+    for name in ("_plan", "_source", "_mix", "_copy", "_COPY_"):
+        docs = docs.withColumn(name, F.lit("own"))
     rows = mixing.mixed(docs).collect()
     assert mixing.mixed(docs).columns == docs.columns
     assert {r.doc_id for r in rows} <= {0, 1, 2} and all(r["size"] == "own" for r in rows)

@@ -14,10 +14,20 @@ from tests.llm.support import ODD_TEXTS, frame, random_texts
 # Strings that look like personal data and credentials are made up for these tests.
 DATA = ["a.b@x.org", "@", "@x", ".", "1", "23", "4111111111111111", "4111 1111-1111 1111", " ", "  ", "-", "+", "+1 (555) 010-9999",
         "10.0.0.1", "256.1.1.1", "7.", "0001.2.3.4", "word", "é", "(", ")", "http://a.b/c", "account 12345678", "%", "_", "\n"]
+# Behind "account", the first four are numbers and the others are not.
+ACCOUNTS = {"account 12345678": (8, 16), "Account: 12-345 678": (9, 19), "IBAN GB82 WEST 1234 5698 7654 32": (5, 32), "passport no. X1234567": (13, 21),
+            "The account balance fell to 12345 dollars last year.": None, "IBAN GB83 WEST 1234 5698 7654 32": None, "account 1234": None,
+            "account 12345abc": None}
 KEYS = ["password", "PassWD", "secret", "token", "api_key", "apikey", "=", ":", " ", "'", '"', "abc123", "deadbeef", "0123456789abcdef",
         "AKIA", "ABCDEFGH", "QRSTUVWX", "\n", "é", "K", "ſecret=abcdefgh", "x", "ghp_", "/+.-"]
 
 
+def test_account_numbers():
+    for text, span in ACCOUNTS.items():
+        found = [s[1:] for s in personal_data.find_spans(text) if s[0] == "account"]
+        assert found == ([span] if span else []), text
+
+
 def _plain_personal(text):
     spans = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
     for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text):
