@@ -83,15 +83,15 @@ def typed_reviews(lines: DataFrame, on_bad: str = "fail", require_time: bool = T
     """The ten typed review columns from lines; bad lines raise or are dropped.
 
     ``on_bad="fail"`` raises at execution time on the first invalid line,
-    naming its file, number and reason; ``"drop"`` leaves invalid lines out.
+    naming its file, number (or how it begins, if lines have no numbers) and reason; ``"drop"`` leaves invalid lines out.
     """
     parsed = parse_review_lines(lines, require_time)
     if on_bad == "drop":
         return parsed.where(F.col("reason").isNull()).select(*typed_fields())
     if on_bad != "fail":
         raise ValueError("on_bad must be 'fail' or 'drop'")
-    message = F.format_string("invalid review line %s:%s (%s)", F.col("file_name"),
-                              F.col("line_no"), F.col("reason"))
+    which = F.col("line_no") if "line_no" in lines.columns else F.substring("line", 1, 80)
+    message = F.format_string("invalid review line %s:%s (%s)", F.col("file_name"), which, F.col("reason"))
     # A filter keeps the check in the plan whatever columns a caller selects.
     checked = parsed.where(F.when(F.col("reason").isNotNull(), F.raise_error(message)).otherwise(F.lit(True)))
     return checked.select(*typed_fields())

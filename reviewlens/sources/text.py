@@ -7,30 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reviewlens.session import scratch_path
 from reviewlens.sources.lines import typed_reviews
 
 
-def read_landed_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Landed text files as ``(file_name, line_no, line)``, one row per physical line.
-
-    Each file is read whole by one task so that line numbers are exact; the
-    final newline of a file ends its last line rather than starting a new one.
-    Files are the unit of parallelism, as landing files are bounded in size.
-    """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    files = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value"))
-    body = F.regexp_replace(F.col("value"), r"\n\z", "")
-    exploded = files.select(
-        "file_name",
-        F.when(F.col("value") == "", F.array()).otherwise(F.split(body, "\n", -1)).alias("lines"),
-    )
-    return exploded.select(
-        "file_name",
-        F.posexplode("lines").alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
-
-
 def read_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Lines of text files of any size: ``file_name, split, place, line``.
 
@@ -59,13 +39,25 @@ def with_line_numbers(stored: DataFrame, wanted: DataFrame) -> DataFrame:
         "split", "place", "skipped")
 
 
+def read_landed_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Landed text files of any size as ``(file_name, line_no, line)``, one row per physical line.
+
+    The lines are stored once below the checkpoint folder, in as many splits as Spark reads, and numbered from there. The
+    final newline of a file ends its last line rather than starting a new one.
+    """
+    path = scratch_path(spark, "landed-lines")
+    read_text_lines(spark, paths).write.parquet(path)
+    stored = spark.read.parquet(path)
+    return with_line_numbers(stored, stored).select("file_name", "line_no", "line")
+
+
 def read_reviews(spark: SparkSession, paths: str | Sequence[str], on_bad: str = "fail") -> DataFrame:
     """Typed reviews from landed tab-separated files (ten fields by position).
 
     ``on_bad="fail"`` raises on the first line missing product, user, score or
-    time, or holding an unparseable number; ``"drop"`` skips such lines.
+    time, or holding an unparseable number; ``"drop"`` skips such lines. Large files are read in several splits.
     """
-    return typed_reviews(read_landed_files(spark, paths), on_bad=on_bad)
+    return typed_reviews(read_text_lines(spark, paths), on_bad=on_bad)
 
 
 def read_key_value(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:

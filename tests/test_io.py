@@ -80,6 +80,26 @@ def test_landed_text_files_round_trip(spark):
         read_reviews(spark, folder).collect()
 
 
+def test_one_file_in_many_splits(spark):
+    folder = tempfile.mkdtemp(prefix="landed-", dir="/tmp")
+    rows = [f"{i}\tP{i % 7}\tU{i}\tAnn\t0\t0\t{i % 5 + 1}\t94668480{i % 10}\ts\t{'é' * (i % 90)}" for i in range(900)]
+    with open(os.path.join(folder, "large.tsv"), "w", newline="") as f:
+        f.write("\n".join(rows))
+    whole = spark_rows(read_reviews(spark, folder))
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "5000")
+    try:
+        assert read_reviews(spark, folder).rdd.getNumPartitions() > 5
+        assert spark_rows(read_reviews(spark, folder)) == whole and len(whole) == 900
+        assert [r.line for r in read_landed_files(spark, folder).orderBy("line_no").collect()] == rows
+        table = catalog.create_reviews_table(spark, fresh_name("split_reviews"))
+        for _ in range(2):
+            assert catalog.append_review_files(spark, folder, table).count() == 900
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_liker_pair_lines_explode(spark):
     # Made-up saved stage-one lines: one cut short, one with a product holding a tab and comma.
     saved = spark.createDataFrame([
