@@ -2,7 +2,8 @@
 
 A lexicon transducer rewrites the words of a text as symbols: insults, threats, targets,
 negations, words that report speech, and ends of clauses. Scope transducers then rewrite insults and
-threats by what surrounds them in their clause: aimed at someone, negated, or reported. They are composed
+threats by what surrounds them in their clause: aimed at someone, negated, or reported. A target may stand on either
+side ("you are a ..." and "I will ... you"), so one transducer first reads the symbols from the end. The others are composed
 into one machine, whose final symbols are counted, so a word never counts without its clause. The
 weights of the clause types come from labelled documents, and so does the lexicon of insults: its entries are
 word beginnings that occur in toxic documents only.
@@ -36,7 +37,8 @@ TARGETS = frozenset("you your u he she they them him her du dich dir ihr sie tu
 NEGATIONS = frozenset("not no never isn't aren't don't nicht kein keine nie nunca jamás pas jamais aucun".split())
 REPORTS = frozenset("said says wrote claimed called quoted reported sagte schrieb dijo escribió dit écrit".split())
 
-_WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?|[.!?;:\n]+")
+# A colon does not end a clause: what follows "he said:" is still reported.
+_WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?|[.!?;\n]+")
 _PREFIXES = range(3, 9)
 _CACHED_WORDS = 200_000
 
@@ -76,21 +78,32 @@ class Transducer:
         return Transducer(moves, start)
 
 
-def _scope(trigger: str, rewrites: dict[str, str]) -> Transducer:
-    """From a trigger to the end of its clause, symbols are rewritten."""
-    return Transducer({(0, trigger): (1, ""), (1, trigger): (1, ""), (1, END): (0, END),
+def _scope(trigger: str, rewrites: dict[str, str], keep: str = "") -> Transducer:
+    """From a trigger to the end of its clause, symbols are rewritten. The trigger itself becomes ``keep``."""
+    return Transducer({(0, trigger): (1, keep), (1, trigger): (1, keep), (1, END): (0, END),
                        **{(1, k): (1, v) for k, v in rewrites.items()}})
 
 
 #: What the composed machine can write: plain, aimed, negated and reported insults, then the same for threats.
 OUTCOMES = "IanrTbms"
+#: Reads the symbols of a text from the last one to the first, and marks what has a target behind it.
+TARGET_BEHIND = _scope(TARGET, {INSULT: "a", THREAT: "b"}, keep=TARGET)
+_SYMBOLS = "ITYNR|ab"
 GRAMMAR = (
     _scope(TARGET, {INSULT: "a", THREAT: "b"})
-    .then(_scope(NEGATION, {INSULT: "n", "a": "n", THREAT: "m", "b": "m"}), "ITYNR|")
-    .then(_scope(REPORT, {INSULT: "r", "a": "r", "n": "r", THREAT: "s", "b": "s", "m": "s"}), "ITYNR|")
+    .then(_scope(NEGATION, {INSULT: "n", "a": "n", THREAT: "m", "b": "m"}), _SYMBOLS)
+    .then(_scope(REPORT, {INSULT: "r", "a": "r", "n": "r", THREAT: "s", "b": "s", "m": "s"}), _SYMBOLS)
 )
 
 
+def _rewrite(machine: Transducer, symbols: Iterable[str]) -> str:
+    state, written = machine.start, []
+    for s in symbols:
+        state, out = machine.step(state, s)
+        written.append(out)
+    return "".join(written)
+
+
 class Lexicon(dict):
     """The first transducer: space-delimited word -> its symbols. It remembers words that it has seen."""
 
@@ -123,10 +136,8 @@ def clause_counts(text: str, lexicon: Lexicon) -> list[int]:
     symbols = "".join(map(lexicon.__getitem__, text.split(" ")))
     if INSULT not in symbols and THREAT not in symbols:
         return [0] * len(OUTCOMES)
-    state, counts = GRAMMAR.start, Counter()
-    for s in symbols:
-        state, out = GRAMMAR.step(state, s)
-        counts.update(out)
+    # The first pass reads backwards and writes backwards, so its result is turned round for the second.
+    counts = Counter(_rewrite(GRAMMAR, reversed(_rewrite(TARGET_BEHIND, reversed(symbols)))))
     return [counts[o] for o in OUTCOMES]
 
 

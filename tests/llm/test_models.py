@@ -31,6 +31,9 @@ def test_grammar_looks_at_clauses():
     assert count("you are not a grub") == {"n": 1}
     assert count("He said you are a grub, he said") == {"r": 1}
     assert count("They will hurt you") == {"b": 1}
+    assert count("I will hurt you") == {"b": 1} and count("Hurt nobody. You left") == {"T": 1}
+    assert count("I will not hurt you") == {"m": 1} and count("What a grub, that neighbour of yours and you") == {"a": 1}
+    assert count("He said: you are a grub. You grub") == {"r": 1, "a": 1}
     assert count("grubs and a zor") == {}
 
 

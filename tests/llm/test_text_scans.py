@@ -5,6 +5,7 @@ import os
 import re
 from array import array
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -122,6 +123,16 @@ def test_token_counts_refuse_other_tokenizers():
         token_counts.PieceEncoder(f.read(), bytes)
 
 
+def test_sorted_runs_merge_over_batches():
+    rows = [(0, "a", 1), (0, "a", 1), (0, "a", 2), (0, "b", 1), (1, "b", 1), (1, "b", 1), (1, "c", 1)]
+    runs = pa.RecordBatch.from_pydict({
+        "run": [r[0] for r in rows], "text_sha256": [r[1] for r in rows], "n_bytes": [r[2] for r in rows], "keep_id": list(range(7)),
+        "group_size": [1, 2, 3, 4, 5, 6, 7]})
+    for size in (1, 2, 3, 7):
+        merged = pa.Table.from_batches(exact_dedup.merge_sorted([runs.slice(i, size) for i in range(0, 7, size)]))
+        assert merged["keep_id"].to_pylist() == [0, 2, 3, 4, 6] and merged["group_size"].to_pylist() == [3, 3, 4, 11, 7]
+
+
 @pytest.mark.parametrize("keep", ["smallest", "largest"])
 def test_exact_duplicates(spark, monkeypatch, keep):
     monkeypatch.setattr(exact_dedup, "FAN_IN", 2)
