@@ -39,7 +39,9 @@ def merge_sorted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+        # Columns without nulls may say so in one batch only, so both get the same schema.
+        before = [] if held is None else [pa.RecordBatch.from_arrays(held.columns, batch.schema.names)]
+        rows = pa.Table.from_batches([*before, pa.RecordBatch.from_arrays(batch.columns, batch.schema.names)]).combine_chunks()
         new = np.ones(rows.num_rows, bool)
         new[1:] = ~np.logical_and.reduce([
             np.asarray(pc.equal(rows[c].slice(1), rows[c].slice(0, rows.num_rows - 1))) for c in _TEXT])

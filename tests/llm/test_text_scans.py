@@ -128,6 +128,7 @@ def test_sorted_runs_merge_over_batches():
     runs = pa.RecordBatch.from_pydict({
         "run": [r[0] for r in rows], "text_sha256": [r[1] for r in rows], "n_bytes": [r[2] for r in rows], "keep_id": list(range(7)),
         "group_size": [1, 2, 3, 4, 5, 6, 7]})
+    runs = runs.cast(pa.schema([f.with_nullable(False) for f in runs.schema]))
     for size in (1, 2, 3, 7):
         merged = pa.Table.from_batches(exact_dedup.merge_sorted([runs.slice(i, size) for i in range(0, 7, size)]))
         assert merged["keep_id"].to_pylist() == [0, 2, 3, 4, 6] and merged["group_size"].to_pylist() == [3, 3, 4, 11, 7]
