@@ -34,6 +34,7 @@ from reviewlens.session import checkpoint_root
 #: Documents in a cell of a group, about.
 CELL = 32
 _FILTER_BITS = 1 << 22
+_COUNTERS = 1 << 20
 _RECORD = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("node", T.LongType())])
 
 
@@ -80,10 +81,10 @@ class Similarity:
         n = len(shingles)
         own = int(np.searchsorted(bounds, n, side="right")) - 1
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)))])
-        for c in (own, own - 1):
+        for c in range(own, -1, -1):
             # The smaller set of a pair decides on the class, so this one also looks where its smaller partners are.
-            if c < 0 or c < own and n * self.percent > (int(bounds[own]) - 1) * 100:
-                continue
+            if c < own and n * self.percent > (int(bounds[c + 1]) - 1) * 100:
+                break
             k = parts[c]
             cuts = np.array([(j << 64) // k for j in range(1, k)], np.uint64)
             at = np.concatenate([[0], np.searchsorted(shingles, cuts), [n]])
@@ -187,6 +188,8 @@ def _rarest_shingles(members: DataFrame, sets: DataFrame, similar: Similarity) -
     """``node, shingle``: so many of each set's rarest shingles that two similar sets have one in common.
 
     ``members`` has ``key, node, component``; only sets of different components with an equal key are compared.
+    Shingles are counted by their last bits, in a table that has the same size for any corpus. Sets that put their
+    shingles in one common order share one of the first, whatever the order, so the counts only have to be about right.
     """
     sized = members.join(sets.select("node", F.size("shingles").alias("size")), "node")
     keys = sized.groupBy("key").agg(
@@ -195,11 +198,25 @@ def _rarest_shingles(members: DataFrame, sets: DataFrame, similar: Similarity) -
     # Sets that are similar have at least this many shingles in common, as none is smaller than the smallest.
     common = F.ceil(F.greatest(F.col("size") * similar.percent / 100,
                                (F.col("size") + F.col("smallest")) * similar.percent / (100 + similar.percent)) - 1e-6)
-    found = nodes.select("node", (F.col("size") - common + 1).alias("n_rare")).join(sets, "node").select(
-        "node", "n_rare", F.explode("shingles").alias("shingle")).checkpoint()
-    counts = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
-    place = F.row_number().over(Window.partitionBy("node").orderBy("n", "shingle"))
-    return found.join(counts, "shingle").withColumn("place", place).where("place <= n_rare and n > 1").select("node", "shingle")
+    nodes = nodes.select("node", (F.col("size") - common + 1).alias("n_rare")).checkpoint()
+    compared = nodes.join(sets, "node")
+    counts = compared.select(F.explode("shingles").alias("shingle")).groupBy(
+        F.col("shingle").bitwiseAND(F.lit(_COUNTERS - 1)).alias("at")).agg(F.count(F.lit(1)).alias("n")).toArrow()
+    table = np.zeros(_COUNTERS, np.int64)
+    table[counts["at"].to_numpy()] = counts["n"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(table)
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def rarest(shingles: pa.Array, n_rare: pa.Array) -> pa.Array:
+        out = []
+        for own, n in zip(shingles, n_rare.to_pylist(), strict=True):
+            own = own.values.to_numpy()
+            often = shared.value[own & (_COUNTERS - 1)]
+            first = np.lexsort((own, often))[:n]
+            out.append(own[first[often[first] > 1]])
+        return pa.array(out, pa.list_(pa.int64()))
+
+    return compared.select("node", F.explode(rarest("shingles", "n_rare")).alias("shingle"))
 
 
 def _across_groups(members: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:

@@ -79,6 +79,19 @@ def test_short_texts_with_one_word_added_or_changed_at_the_end(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == _plain(texts, 5, 80)
 
 
+@pytest.mark.parametrize("percent", [40, 60])
+def test_low_thresholds_link_texts_of_very_different_lengths(spark, percent):
+    rng = random.Random(60)
+    texts = []
+    for _ in range(60):
+        words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(rng.randint(20, 300))]
+        texts += [" ".join(words), " ".join(words[:len(words) * (percent + 2) // 100])]
+    rows = shingle_join.link_documents(frame(spark, texts), 1, percent).collect()
+    want = _plain(texts, 1, percent)
+    assert sum(i != c for i, (_, c) in want.items()) > 50
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == want
+
+
 def test_empty_tables_null_ids_and_repeated_rows(spark):
     assert shingle_join.link_documents(frame(spark, [])).count() == 0
     rows = shingle_join.link_documents(frame(spark, ["a b", "A b", "a b", None, "c", None], ids=[None, 4, 4, None, None, 9])).collect()
