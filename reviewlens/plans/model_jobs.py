@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.operators import approx, backtest, factorization
+from reviewlens.operators import approx, backtest, factorization, review_words
 from reviewlens.sources.tables import load_reviews
 
 
@@ -51,3 +51,8 @@ def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommender_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, products recommended from reviews before 2013, and how many of them the user liked later."""
     return backtest.recommender_backtest(load_reviews(spark, data_dir))
+
+
+def like_prediction_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each review since 2013 is a like, by its words, learned from the reviews before."""
+    return review_words.like_prediction_from_text(load_reviews(spark, data_dir))

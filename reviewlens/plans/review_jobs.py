@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions import MONTH_FUNCTION, register_functions
-from reviewlens.operators import activity, affinity, companions, product_sets, quality, timing
+from reviewlens.operators import activity, affinity, companions, fair_scores, listings, product_sets, quality, review_words, timing
+from reviewlens.plans.outputs import publish, run_folder
 from reviewlens.sources.tables import load_reviews
 
 def co_rater_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,3 +163,18 @@ def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_totals_at_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review totals by year, month and product, and for their combinations."""
     return activity.review_totals_at_all_levels(load_reviews(spark, data_dir))
+
+
+def complaint_words_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the words that its critics use more than its fans."""
+    return review_words.complaint_words_per_product(load_reviews(spark, data_dir))
+
+
+def product_scores_without_reviewer_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's score once generous and harsh reviewers are accounted for."""
+    return fair_scores.product_scores_without_reviewer_bias(load_reviews(spark, data_dir))
+
+
+def article_listings(spark: SparkSession, reviews: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Which product ids are one article; stored under ``<output_dir>/result``, for ``listings.reviews_by_article`` to count it once."""
+    return publish(spark, listings.article_listings(reviews), run_folder(spark, "articles", output_dir))
