@@ -54,7 +54,7 @@ def _partitioned(df: DataFrame, *keys: str) -> DataFrame:
         spark.conf.set(key_conf, previous)
 
 
-def _salted(arcs: DataFrame, key: str, other: str, block_size: int) -> tuple[DataFrame, DataFrame]:
+def _salted(arcs: DataFrame, key: str, other: str, block_size: int, partitioned: bool = True) -> tuple[DataFrame, DataFrame]:
     """Arcs with a ``salt`` spreading each ``key`` node over ceil(degree / block) keys.
 
     Returns the arcs, stored partitioned by (``key``, salt) and carrying the
@@ -68,7 +68,7 @@ def _salted(arcs: DataFrame, key: str, other: str, block_size: int) -> tuple[Dat
               .withColumn("salt", F.pmod(F.xxhash64(other), F.col("n_salts")).cast("int"))
               .drop("n_salts")
               .join(salts.select(F.col("node").alias(other), F.col("n_salts").alias("other_salts")), other))
-    return _partitioned(salted, key, "salt"), salts
+    return _partitioned(salted, key, "salt") if partitioned else _checkpoint(salted), salts
 
 
 def _replicated(values: DataFrame, key: str) -> DataFrame:
@@ -79,14 +79,17 @@ def _replicated(values: DataFrame, key: str) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, a: str = "src", b: str = "dst",
-                         max_rounds: int = 1000, block_size: int = ARC_BLOCK) -> DataFrame:
+                         max_rounds: int = 1000, block_size: int = ARC_BLOCK, partitioned: bool = True) -> DataFrame:
     """``(node, component)``: each node's component is its smallest node id.
 
+    ``partitioned=False`` shuffles the edges anew in each round, in as few partitions as they need. That suits graphs
+    that settle in a few rounds or are small next to the session's number of shuffle partitions.
+
     Min-label propagation with pointer jumping: every round a node takes the
     smallest label among itself and its neighbours, then the label of its
     label. Rounds stop when no label changes.
     """
-    arcs, salts = _salted(_checkpoint(undirected(edges, a, b)), "dst", "src", block_size)
+    arcs, salts = _salted(_checkpoint(undirected(edges, a, b)), "dst", "src", block_size, partitioned)
     labels = _checkpoint(
         arcs.groupBy(F.col("src").alias("node"))
         .agg(F.least(F.min("dst"), F.first("src")).alias("label"), F.first("other_salts").alias("n_salts"))
