@@ -264,11 +264,11 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: st
     sets = _sets(texts, size, shared.select("node"))
     links = _similar_pairs(shared.where("node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b")), sets, similar)
     links = links.checkpoint()
-    groups = connected_components(links, "a", "b")
+    groups = connected_components(links, "a", "b", partitioned=False)
     grouped = shared.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     more = _across_groups(grouped.checkpoint(), sets, similar).checkpoint()
     if not more.isEmpty():
-        groups = connected_components(links.unionByName(more), "a", "b")
+        groups = connected_components(links.unionByName(more), "a", "b", partitioned=False)
     placed = rows.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = placed.where("component is not null").groupBy("component").agg(F.min("id").alias("smallest"))
     return placed.join(smallest, "component", "left").select(
