@@ -9,11 +9,14 @@ the Spark driver only reads one number per round: how much changed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators import affinity
-from reviewlens.session import checkpoint_root
+from reviewlens.session import checkpoint_root, scratch_path
 
 
 def undirected(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
@@ -28,6 +31,36 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    previous = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a new Parquet folder, with the shuffle files that led to it given up at once."""
+    path = scratch_path(df.sparkSession, "graph")
+    with _setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _kept_partitioned(stored: DataFrame, *keys: str) -> DataFrame:
+    """``stored`` rows kept in the executors, partitioned and sorted by ``keys``.
+
+    Joining them on ``keys`` then neither shuffles nor sorts them. An adaptive plan does not report its partitioning, so
+    adaptive planning is paused for this one shuffle.
+    """
+    spark = stored.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with _setting(spark, "spark.sql.adaptive.enabled", "false"):
+        return stored.repartition(n, *keys).sortWithinPartitions(*keys).persist()
+
+
 # Arcs of one node per salted key: a node with more arcs is spread over
 # ceil(degree / ARC_BLOCK) keys, so a hub never puts all its arcs in one task.
 ARC_BLOCK = 1 << 16
@@ -45,13 +78,8 @@ def _partitioned(df: DataFrame, *keys: str) -> DataFrame:
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     stored = _checkpoint(df)
-    key_conf = "spark.sql.adaptive.enabled"
-    previous = spark.conf.get(key_conf)
-    spark.conf.set(key_conf, "false")
-    try:
+    with _setting(spark, "spark.sql.adaptive.enabled", "false"):
         return stored.repartition(n, *keys).checkpoint(eager=True)
-    finally:
-        spark.conf.set(key_conf, previous)
 
 
 def _salted(arcs: DataFrame, key: str, other: str, block_size: int, partitioned: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -114,56 +142,67 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst",
 
 
 def pagerank(edges: DataFrame, a: str = "src", b: str = "dst", damping: float = 0.85,
-             rel_tol: float = 5e-7, max_rounds: int = 2000, rounds_per_check: int = 10,
+             rel_tol: float = 5e-7, max_rounds: int = 2000, rounds_per_check: int = 5,
              block_size: int = ARC_BLOCK, weight: str | None = None) -> DataFrame:
     """``(node, pagerank)`` of an undirected graph; values sum to 1.
 
     ``weight`` names a column of edge weights above 0, with one row per edge; without it,
     all edges weigh 1. With deg(u) as the sum of u's weights, this
-    solves p(v) = (1 - d)/N + d * sum over neighbours u of w(u,v) p(u)/deg(u) by
-    power iteration from the degree distribution. With x = p/deg, a round
-    averages x over neighbours and shrinks its largest error by ``d``. So once
-    a round moves x by at most delta, no x is off by more than
-    ``delta * d / (1 - d)``. Iteration stops when that is within ``rel_tol`` of the
-    smallest x, whatever the number of nodes.
+    solves p(v) = (1 - d)/N + d * sum over neighbours u of w(u,v) p(u)/deg(u), starting from
+    the degree distribution. With x = p/deg, a plain round averages x over neighbours and shrinks its
+    largest error by ``d``. As edges count both ways, a round may go further than that average, away from the values of the round
+    before (Chebyshev's method), which takes about a third of the rounds. The plain average is known in each
+    round. Once it differs from x by at most delta, it is off by no more than ``delta * d / (1 - d)``. Iteration
+    stops when that is within ``rel_tol`` of the smallest x, whatever the number of nodes.
+
+    Nodes are numbered, and what a node needs for its next value reaches it along with its neighbours' values, over an arc
+    to itself. So a round shuffles numbers only, and no node table is broadcast.
     """
     if weight:
         ends = F.explode(F.array(F.struct(F.col(a).alias("src"), F.col(b).alias("dst")),
                                  F.struct(F.col(b).alias("src"), F.col(a).alias("dst"))))
-        arcs = _checkpoint(edges.select(ends.alias("arc"), F.col(weight).alias("w")).select("arc.*", "w"))
+        arcs = _stored(edges.select(ends.alias("arc"), F.col(weight).alias("w")).select("arc.*", "w"))
     else:
-        arcs = _checkpoint(undirected(edges, a, b).withColumn("w", F.lit(1.0)))
-    degree = _checkpoint(arcs.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("deg")))
-    totals = degree.agg(F.count(F.lit(1)).alias("n"), F.sum("deg").alias("arcs")).first()
-    n_nodes, n_arcs = totals["n"], totals["arcs"]
-    if not n_nodes:
-        return degree.select("node", F.lit(0.0).alias("pagerank"))
-    teleport = (1.0 - damping) / n_nodes
-    spread, salts = _salted(arcs.join(degree.withColumnRenamed("node", "src"), "src"), "src", "dst", block_size)
-    ranks = _checkpoint(degree.join(salts, "node").select(
-        "node", (F.col("deg") / F.lit(float(n_arcs))).alias("pagerank"), "n_salts"))
-
-    def step(current: DataFrame) -> DataFrame:
-        inflow = (spread.join(_replicated(current, "src"), ["src", "salt"])
-                  .groupBy(F.col("dst").alias("node"))
-                  .agg(F.sum(F.col("pagerank") * F.col("w") / F.col("deg")).alias("inflow"),
-                       F.first("other_salts").alias("n_salts")))
-        return inflow.select("node", (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("pagerank"),
-                             "n_salts")
-
-    rounds = 0
-    while rounds < max_rounds:
-        for _ in range(rounds_per_check - 1):
-            ranks = step(ranks)
-        paired = _checkpoint(step(ranks).join(
-            ranks.select("node", F.col("pagerank").alias("before")), "node"))
-        rounds += rounds_per_check
-        moved = paired.join(degree, "node").agg(
-            F.max(F.abs(F.col("pagerank") - F.col("before")) / F.col("deg")).alias("most"),
-            F.min(F.col("pagerank") / F.col("deg")).alias("least")).first()
-        ranks = paired.select("node", "pagerank", "n_salts")
-        if moved["most"] * damping / (1.0 - damping) <= rel_tol * moved["least"]:
-            return ranks.select("node", "pagerank")
+        arcs = _stored(undirected(edges, a, b).withColumn("w", F.lit(1.0)))
+    nodes = _stored(arcs.groupBy(F.col("src").alias("node")).agg(
+        F.sum("w").alias("deg"), F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias("n_salts"),
+    ).withColumn("id", F.monotonically_increasing_id()))
+    totals = nodes.agg(F.count(F.lit(1)).alias("n"), F.sum("deg").alias("arcs")).first()
+    if not totals["n"]:
+        return nodes.select("node", F.lit(0.0).alias("pagerank"))
+    source = nodes.select(F.col("node").alias("src"), F.col("id").alias("from"), F.col("n_salts").alias("salts")).hint("merge")
+    target = nodes.select(F.col("node").alias("dst"), F.col("id").alias("to"), "deg").hint("merge")
+    between = arcs.join(source, "src").join(target, "dst").select(
+        "from", F.pmod(F.xxhash64("to"), "salts").cast("int").alias("salt"), "to",
+        (F.lit(damping) * F.col("w") / F.col("deg")).alias("share"), F.lit(None).cast("int").alias("n_salts"))
+    # A node's arc to itself has ``n_salts`` set and brings its part of the random jumps.
+    own = nodes.select(F.col("id").alias("from"), F.lit(0).alias("salt"), F.col("id").alias("to"),
+                       (F.lit((1.0 - damping) / totals["n"]) / F.col("deg")).alias("share"), "n_salts")
+    links = _kept_partitioned(_stored(between.unionByName(own)), "from", "salt")
+    itself = F.col("n_salts").isNotNull()
+
+    def step(state: DataFrame, reach: float) -> DataFrame:
+        sent = _replicated(state.select(F.col("id").alias("node"), "n_salts", "x", "before"), "from").hint("merge")
+        met = links.join(sent, ["from", "salt"]).groupBy(F.col("to").alias("id")).agg(
+            F.sum(F.when(itself, F.col("share")).otherwise(F.col("share") * F.col("x"))).alias("mean"),
+            F.max(F.when(itself, F.col("x"))).alias("x"), F.max(F.when(itself, F.col("before"))).alias("before"),
+            F.max("n_salts").alias("n_salts"))
+        further = F.col("before") + F.lit(reach) * (F.col("mean") - F.col("before"))
+        return met.select("id", "n_salts", "mean", further.alias("x"), F.col("x").alias("before"))
+
+    state = nodes.select("id", "n_salts", F.lit(1.0 / totals["arcs"]).alias("x"), F.lit(0.0).alias("before"))
+    reach, last = 1.0, 2.0
+    try:
+        for _ in range(0, max_rounds, rounds_per_check):
+            for _ in range(rounds_per_check):
+                state = step(state, reach)
+                reach = last = 1.0 / (1.0 - damping * damping * last / 4.0)
+            state = _stored(state)
+            moved = state.agg(F.max(F.abs(F.col("mean") - F.col("before"))).alias("most"), F.min("mean").alias("least")).first()
+            if moved["most"] * damping / (1.0 - damping) <= rel_tol * moved["least"]:
+                return state.join(nodes.hint("merge"), "id").select("node", (F.col("mean") * F.col("deg")).alias("pagerank"))
+    finally:
+        links.unpersist()
     raise RuntimeError(f"pagerank did not converge in {max_rounds} rounds")
 
 

@@ -88,6 +88,19 @@ def test_salting_hub_nodes_changes_nothing(spark):
     assert max(abs(ranks[k] - salted_ranks[k]) / ranks[k] for k in ranks) < 1e-6
 
 
+def test_pagerank_takes_few_rounds_and_no_broadcast(spark, monkeypatch):
+    # Made-up tree: every node is linked to the one with half its number.
+    edges = spark.createDataFrame([(f"n{i}", f"n{i // 2}") for i in range(2, 60)], "src string, dst string")
+    rounds, replicated = [], graph._replicated
+    monkeypatch.setattr(graph, "_replicated", lambda *args: rounds.append(args) or replicated(*args))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")  # any broadcast is an error
+    try:
+        ranks = graph.pagerank(edges).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert len(ranks) == 59 and len(rounds) <= 45
+
+
 def test_weighted_pagerank_matches_linear_solve(spark):
     folder = data_dir("sf0.001")
     sql = """SELECT 'u' || user_id, 'p' || product_id, avg(score) FROM product_reviews
