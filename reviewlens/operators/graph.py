@@ -67,10 +67,10 @@ ARC_BLOCK = 1 << 16
 
 
 def _partitioned(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` hash-partitioned by ``keys`` and checkpointed with that partitioning.
+    """``df`` hash-partitioned and sorted by ``keys`` and checkpointed that way.
 
-    Joining the stored edge list with the node table on ``keys`` each round
-    then shuffles only the node side. An adaptive plan does not report its
+    A merge join of the stored edge list with the node table on ``keys`` each round
+    then shuffles only the node side, and sends no node table to the Spark driver. An adaptive plan does not report its
     partitioning, so the rows are first stored as they are, then
     repartitioned and stored again with adaptive planning paused for that
     one shuffle of stored rows.
@@ -79,7 +79,7 @@ def _partitioned(df: DataFrame, *keys: str) -> DataFrame:
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     stored = _checkpoint(df)
     with _setting(spark, "spark.sql.adaptive.enabled", "false"):
-        return stored.repartition(n, *keys).checkpoint(eager=True)
+        return stored.repartition(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
 
 
 def _salted(arcs: DataFrame, key: str, other: str, block_size: int, partitioned: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -123,7 +123,8 @@ def connected_components(edges: DataFrame, a: str = "src", b: str = "dst",
         .agg(F.least(F.min("dst"), F.first("src")).alias("label"), F.first("other_salts").alias("n_salts"))
     )
     for _ in range(max_rounds):
-        offered = (arcs.join(_replicated(labels, "dst"), ["dst", "salt"])
+        sent = _replicated(labels, "dst")
+        offered = (arcs.join(sent.hint("merge") if partitioned else sent, ["dst", "salt"])
                    .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("offer")))
         spread = (labels.join(offered, "node", "left")
                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"), "n_salts"))
@@ -220,7 +221,7 @@ def core_numbers(edges: DataFrame, a: str = "src", b: str = "dst", block_size: i
     at_least = F.sum("n").over(Window.partitionBy("node").orderBy(F.desc("value")))
     while total != before:
         # A node's neighbours are counted by value before they meet, so a hub is a few rows by then.
-        values = (spread.join(_replicated(cores, "src"), ["src", "salt"])
+        values = (spread.join(_replicated(cores, "src").hint("merge"), ["src", "salt"])
                   .groupBy(F.col("dst").alias("node"), F.col("core").alias("value")).agg(
                       F.count(F.lit(1)).alias("n"), F.first("other_salts").alias("n_salts")))
         cores = _checkpoint(values.withColumn("at_least", at_least).groupBy("node").agg(
