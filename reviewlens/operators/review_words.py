@@ -16,16 +16,23 @@ from reviewlens.operators.ranking import top_k_with_ties
 
 #: Places for words in the model's weights, however many different words there are.
 WORD_PLACES = 1 << 18
+#: Bytes of text whose words a task counts at once, about.
+PART_BYTES = 8 << 20
 #: The least distance of a predicted probability from 0 and 1.
 _MARGIN = 1e-6
 
 
-def review_words() -> Column:
-    """The distinct words of a review's summary and text: runs of letters, lower-cased. Null holds none."""
-    runs = F.regexp_extract_all(F.concat_ws("\n", "summary", "text"), F.lit(r"(\p{L}+)"), F.lit(1))
+def words_of(text: Column | str) -> Column:
+    """The distinct words of a text: runs of letters, lower-cased."""
+    runs = F.regexp_extract_all(text, F.lit(r"(\p{L}+)"), F.lit(1))
     return F.array_distinct(F.transform(runs, F.lower))
 
 
+def review_words() -> Column:
+    """The distinct words of a review's summary and text. Null holds none."""
+    return words_of(F.concat_ws("\n", "summary", "text"))
+
+
 def complaint_words_per_product(reviews: DataFrame, k: int = 10, min_users: int = 3, liked: int = 4) -> DataFrame:
     """``product_id, word, n_critics, critic_share, fan_share, rank``: words that a product's critics use more than its fans.
 
@@ -36,9 +43,14 @@ def complaint_words_per_product(reviews: DataFrame, k: int = 10, min_users: int
     critic, fan = F.count_if("critic"), F.count_if(~F.col("critic"))
     users = counted.select("product_id", "user_id", "critic").distinct().groupBy("product_id").agg(
         critic.alias("critics"), fan.alias("fans")).where(F.col("critics") >= min_users)
-    # Products with too few critics have no such word, so their texts are not taken apart.
-    used = counted.join(users, "product_id", "left_semi").select(
-        "product_id", "user_id", "critic", F.explode(review_words()).alias("word")).distinct()
+    # Products with too few critics have no such word, so their texts are not taken apart. The others are dealt out in
+    # parts of about PART_BYTES of text, so that the words of a part fit in a task's memory however many reviews there are.
+    spoken = counted.select("product_id", "user_id", "critic", F.concat_ws("\n", "summary", "text").alias("said"))
+    size = spoken.agg(F.sum(F.octet_length("said"))).first()[0] or 0
+    texts = spoken.join(users, "product_id", "left_semi").repartition(1 + size // PART_BYTES, "product_id")
+    # One row per user and side, so only the words of repeated reviews have to be compared.
+    used = texts.groupBy("product_id", "user_id", "critic").agg(F.flatten(F.collect_list(words_of("said"))).alias("words")).select(
+        "product_id", "critic", F.explode(F.array_distinct("words")).alias("word"))
     words = used.groupBy("product_id", "word").agg(critic.alias("n_critics"), fan.alias("n_fans")).where(
         F.col("n_critics") >= min_users).join(users, "product_id")
     # Within a product, this whole number orders the words like the difference of their shares.

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 from reviewlens.operators import review_words
 
@@ -17,6 +18,15 @@ def test_complaint_words(spark):
     assert got == {("p", "ärger", 3, 0.75, 0.0, 1), ("p", "broken", 3, 0.75, 0.5, 2), ("p", "über", 3, 0.75, 0.5, 2), ("r", "bad", 3, 1.0, 0.0, 1)}
 
 
+def test_more_text_is_counted_in_more_parts(spark, monkeypatch, capsys):
+    monkeypatch.setattr(review_words, "PART_BYTES", 100)
+    rows = [(f"{p}{u}", f"p{p}", u, 1, 0, None, "broken") for p in range(50) for u in "abc"]  # 900 bytes
+    words = review_words.complaint_words_per_product(spark.createDataFrame(rows, SCHEMA))
+    assert {tuple(r) for r in words.collect()} == {(f"p{p}", "broken", 3, 1.0, 0.0, 1) for p in range(50)}
+    words.explain()
+    assert re.search(r"hashpartitioning\(product_id#\d+, 10\), REPARTITION_BY_NUM", capsys.readouterr().out)
+
+
 def _reviews(signal):
     """Reviews of random words, with a word at the end that tells likes from the others if ``signal`` is set."""
     rng = random.Random(5)
