@@ -194,29 +194,29 @@ def current_monthly_review_volume(spark: SparkSession, state: str) -> DataFrame:
 
 LIKES_SCHEMA = "product_id string, user_id string"
 TRIPLES_SCHEMA = "user1 string, user2 string, product_id string"
+# All that a like is made of; a batch reads no texts.
+LIKE_COLUMNS = ("product_id", "user_id", "score")
 # Each like and each (pair, product) is stored once, so a snapshot is their union.
 LIKE_MERGES = {"likes": (LIKES_SCHEMA, _distinct), "triples": (TRIPLES_SCHEMA, _distinct)}
 
 
 def _add_likes(ledger: BatchLedger, batch: DataFrame, batch_id: int, attempt: str, min_score: int, block_size: int) -> DataFrame:
     """Store the batch's new likes and the (pair, product) rows that they complete; returns the latter."""
-    batch.persist()
-    likes = affinity.distinct_likes(batch, min_score)
+    likes = affinity.distinct_likes(batch, min_score).persist()
     # Only earlier likes of the products in this batch matter; the semi-join
     # against the batch's (small) product set keeps the rest of the state
     # out of every shuffle.
     seen = ledger.read("likes", LIKES_SCHEMA, before_batch=batch_id).join(
-        likes.select("product_id").distinct(), "product_id", "left_semi")
+        likes.select("product_id").distinct(), "product_id", "left_semi").persist()
     new = likes.join(seen, ["product_id", "user_id"], "left_anti").persist()
     try:
         among_new = affinity.co_raters(new, block_size)
-        with_old = affinity.pairs_between(
-            new, seen.join(new.select("product_id").distinct(), "product_id", "left_semi"), block_size)
+        with_old = affinity.pairs_between(new, seen, block_size)
         ledger.write(new, "likes", batch_id, attempt)
         ledger.write(among_new.unionByName(with_old), "triples", batch_id, attempt)
     finally:
-        new.unpersist()
-        batch.unpersist()
+        for kept in (new, seen, likes):
+            kept.unpersist()
     return ledger.written("triples", TRIPLES_SCHEMA, batch_id, attempt)
 
 
@@ -238,7 +238,7 @@ def start_similar_users(stream: DataFrame, state: str, checkpoint: str, min_scor
         ledger.commit(batch_id, attempt)
         _compact(ledger, batch_id, compact_every, LIKE_MERGES)
 
-    return run(stream, handle, checkpoint, **kw)
+    return run(stream.select(*LIKE_COLUMNS), handle, checkpoint, **kw)
 
 
 def current_similar_users(spark: SparkSession, state: str, min_common: int = 3) -> DataFrame:
@@ -293,7 +293,7 @@ def start_user_components(stream: DataFrame, state: str, checkpoint: str, min_sc
         ledger.commit(batch_id, attempt)
         _compact(ledger, batch_id, compact_every, LIKE_MERGES | {"groups": (GROUPS_SCHEMA, _smallest)})
 
-    return run(stream, handle, checkpoint, **kw)
+    return run(stream.select(*LIKE_COLUMNS), handle, checkpoint, **kw)
 
 
 def current_user_components(spark: SparkSession, state: str) -> DataFrame:
