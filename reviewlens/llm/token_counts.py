@@ -5,6 +5,10 @@ characters, so a text splits there into pieces with tokens of their own. Pieces
 are looked up in two tiers: a table of frequent pieces made once from the
 vocabulary and broadcast, then a cache that each Python worker fills with what it
 meets. Only pieces in neither tier are encoded, and nothing is shuffled.
+
+Where the ids themselves are wanted, the different pieces of many texts are looked up
+together. Those and their ids lie in a few arrays, which take a fraction of the memory of
+such tables.
 """
 
 from __future__ import annotations
@@ -13,10 +17,12 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from dataclasses import dataclass
+from itertools import batched, chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +33,8 @@ from reviewlens.llm.words import strings
 #: Pieces that a worker remembers beside the frequent ones; longer pieces than KEPT_LENGTH are never kept.
 CACHE_PIECES = 300_000
 KEPT_LENGTH = 64
+#: Texts whose ids are looked up together have about this many characters.
+SHARED_CHARS = 3_000_000
 
 _SOLID = re.compile(r"\S+")
 _UNSAFE_SPACE = re.compile(r"\s (?=\s|\Z)")
@@ -78,6 +86,8 @@ class PieceEncoder:
         self.after_space, self.first = dict(self.frequent), {}
         self.again: set[str] = set()  # cached pieces that later texts had too
         self.long: list[tuple[dict, str]] = []  # to be forgotten after the texts at hand
+        self.kept = pa.array([], pa.large_string())
+        self.kept_ids = _PieceIds(np.zeros(0, "<u4"), np.zeros(0, np.int32), np.zeros(0, np.int32))
 
     def _make_room(self, n: int) -> None:
         """Before the cache grows beyond its limit, pieces that came only once are forgotten."""
@@ -88,8 +98,8 @@ class PieceEncoder:
             self.after_space = self.frequent | kept
             self.again.clear()
 
-    def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        for some in batched(texts, 1024):
+    def _encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        for some in batched(texts, 256):
             for e in self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False):
                 yield np.array(e.ids, "<u4")
 
@@ -125,6 +135,86 @@ class PieceEncoder:
                 known.pop(piece, None)
             self.long.clear()
 
+    def _ids_of_pieces(self, pieces: pa.Array, heads: list[str]) -> _PieceIds:
+        """Encodes different ``pieces`` that follow a space, and ``heads`` that follow nothing; the heads are numbered behind the pieces."""
+        words = pieces.to_numpy(zero_copy_only=False).tolist()
+        # A piece without white space at its ends can stand beside others.
+        apart = [i for i, p in enumerate(words) if not p or p[0].isspace() or p[-1].isspace()]
+        joined = np.ones(len(words), bool)
+        joined[apart] = False
+        groups = batched(compress(words, joined.tolist()), 128)
+        together = np.concatenate([np.zeros(0, "<u4"), *self._encode(" " + " ".join(g) for g in groups)])
+        byte_ends = np.cumsum(pc.binary_length(pieces).to_numpy(zero_copy_only=False)[joined] + 1)
+        ends = np.searchsorted(np.cumsum(self.token_bytes[together]), byte_ends) + 1
+        alone = list(self._encode(chain((" " + words[i] for i in apart), heads)))
+        lengths = np.zeros(len(words) + len(heads), np.int32)
+        starts = lengths.copy()
+        lengths[:len(words)][joined] = np.diff(ends, prepend=0)
+        starts[:len(words)][joined] = ends
+        behind = [*apart, *range(len(words), len(lengths))]
+        lengths[behind] = [len(a) for a in alone]
+        starts[behind] = len(together) + np.cumsum(lengths[behind])
+        return _PieceIds(np.concatenate([together, *alone]), starts - lengths, lengths)
+
+    def ids(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The token ids of each text, as unsigned 32-bit little-endian integers."""
+        for some in _by_size(texts, SHARED_CHARS):
+            yield from self._ids_together(some)
+            pa.default_memory_pool().release_unused()
+
+    def _ids_together(self, texts: list[str]) -> list[bytes]:
+        heads, rests, parts = [], [], []
+        for part in _by_size(texts):
+            split = [split_pieces(t) for t in part]
+            heads += [p.pop(0) for p in split]
+            parts.append(np.array([len(p) for p in split]))
+            rests.append(pa.array(list(chain.from_iterable(split)), pa.large_string()))
+        coded = pa.concat_arrays(rests).dictionary_encode()
+        number = pc.index_in(coded.dictionary, value_set=self.kept).fill_null(-1).to_numpy().astype(np.int64)
+        new = coded.dictionary.filter(pa.array(number < 0))
+        number[number < 0] = np.arange(len(self.kept), len(self.kept) + len(new))
+        table = self.kept_ids.followed_by(self._ids_of_pieces(new, heads))
+        out, at, head = [], 0, len(self.kept) + len(new)
+        for counts in parts:
+            rest = number[coded.indices[at:at + counts.sum()].to_numpy()]
+            ids, ends = table.of(np.insert(rest, np.cumsum(counts) - counts, np.arange(head, head + len(counts))))
+            cuts = [0, *(4 * ends[np.cumsum(counts + 1) - 1]).tolist()]
+            raw = ids.tobytes()
+            out += [raw[a:b] for a, b in pairwise(cuts)]
+            at, head = at + len(rest), head + len(counts)
+        self._keep(coded.dictionary, number, new, table)
+        return out
+
+    def _keep(self, pieces: pa.Array, number: np.ndarray, new: pa.Array, table: _PieceIds) -> None:
+        """Remember the new pieces too or, if these are too many, only the ``pieces`` of the last texts."""
+        if len(self.kept) + len(new) <= CACHE_PIECES:
+            pieces, number = pa.concat_arrays([self.kept, new]), slice(len(self.kept) + len(new))
+        else:
+            ids, ends = table.of(number)
+            table, number = _PieceIds(ids, ends - table.lengths[number], table.lengths[number]), slice(None)
+        short = pc.binary_length(pieces).to_numpy(zero_copy_only=False) <= KEPT_LENGTH
+        self.kept = pieces.filter(pa.array(short))
+        self.kept_ids = _PieceIds(table.ids, table.starts[number][short], table.lengths[number][short])
+
+
+@dataclass(frozen=True)
+class _PieceIds:
+    """Token ids of numbered pieces: where those of each start in ``ids``, and how many they are."""
+
+    ids: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+    def followed_by(self, other: _PieceIds) -> _PieceIds:
+        return _PieceIds(np.concatenate([self.ids, other.ids]), np.concatenate([self.starts, other.starts + np.int32(len(self.ids))]),
+                         np.concatenate([self.lengths, other.lengths]))
+
+    def of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some pieces, one piece after another, and where each piece ends."""
+        n = self.lengths[numbers]
+        ends = np.cumsum(n, dtype=np.int64)
+        return self.ids[np.repeat(self.starts[numbers] - ends + n, n) + np.arange(n.sum())], ends
+
 
 def _by_size(texts: Iterable[str], limit: int = 1_000_000) -> Iterator[list[str]]:
     held, size = [], 0

@@ -24,8 +24,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewlens.llm.token_counts import frequent_pieces, read_tokenizer, worker_encoder
+from reviewlens.llm.token_counts import read_tokenizer, worker_encoder
 from reviewlens.llm.words import strings
+from reviewlens.session import setting
 
 #: Ids that a block gathers before it is closed; only a single longer document exceeds it.
 BLOCK_TOKENS = 1_000_000
@@ -34,6 +35,8 @@ LEAST_PAIRS = 24
 #: Pairs that one round replaces at most, and the share of the symbols that a round must save for another to follow.
 ROUND_RULES = 4_000
 LEAST_SAVING = 0.02
+#: Texts reach the Python workers in batches of about this size, so that long ones don't pile up in memory.
+BATCH_BYTES = "4194304"
 
 _BLOCK = pa.schema([
     ("shard", pa.int32()), ("first_token", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
@@ -150,18 +153,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     that share one stand side by side, each as a document of its own. Special strings in a text are encoded as the tokenizer
     does by default; nothing is added or cut off.
     """
-    spec = read_tokenizer(tokenizer_path)
-    shared = docs.sparkSession.sparkContext.broadcast((spec, frequent_pieces(spec, bytes)))
+    shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
     end = b"" if end_id is None else end_id.to_bytes(4, "little")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(shared.value[0], bytes, shared.value[1])
+        encoder = worker_encoder(shared.value, bytes, {})
         shard, first, size = TaskContext.get().partitionId(), 0, 0
         doc_ids, encoded = [], []
         for batch in batches:
-            for doc_id, pieces in zip(batch[0].to_pylist(), encoder.encode(strings(batch[1])), strict=True):
+            for doc_id, ids in zip(batch[0].to_pylist(), encoder.ids(strings(batch[1])), strict=True):
                 doc_ids.append(doc_id)
-                encoded.append(b"".join(pieces) + end)
+                encoded.append(ids + end)
                 size += len(encoded[-1]) // 4
                 if size >= BLOCK_TOKENS:
                     yield _block(shard, first, doc_ids, encoded)
@@ -171,7 +173,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     order = [F.col("id"), F.xxhash64("text")]
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encode, _BLOCK_DDL).write.parquet(path)
+    with setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
+        rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encode, _BLOCK_DDL).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

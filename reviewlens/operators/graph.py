@@ -9,14 +9,11 @@ the Spark driver only reads one number per round: how much changed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators import affinity
-from reviewlens.session import checkpoint_root, scratch_path
+from reviewlens.session import checkpoint_root, scratch_path, setting
 
 
 def undirected(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
@@ -31,20 +28,10 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-@contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    previous = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, previous)
-
-
 def _stored(df: DataFrame) -> DataFrame:
     """``df`` written to a new Parquet folder, with the shuffle files that led to it given up at once."""
     path = scratch_path(df.sparkSession, "graph")
-    with _setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -57,7 +44,7 @@ def _kept_partitioned(stored: DataFrame, *keys: str) -> DataFrame:
     """
     spark = stored.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    with _setting(spark, "spark.sql.adaptive.enabled", "false"):
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
         return stored.repartition(n, *keys).sortWithinPartitions(*keys).persist()
 
 
@@ -78,7 +65,7 @@ def _partitioned(df: DataFrame, *keys: str) -> DataFrame:
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     stored = _checkpoint(df)
-    with _setting(spark, "spark.sql.adaptive.enabled", "false"):
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
         return stored.repartition(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
 
 

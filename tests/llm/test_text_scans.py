@@ -108,6 +108,17 @@ def test_pieces_have_the_tokens_of_the_whole_text():
         assert ids == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+@pytest.mark.parametrize(("shared", "kept"), [(1, 0), (300, 100), (500, 5000), (3_000_000, 300_000)])
+def test_ids_from_the_piece_table_are_those_of_the_whole_text(monkeypatch, shared, kept):
+    monkeypatch.setattr(token_counts, "SHARED_CHARS", shared)
+    monkeypatch.setattr(token_counts, "CACHE_PIECES", kept)
+    library = Tokenizer.from_file(_tokenizer_path())
+    encoder = token_counts.PieceEncoder(token_counts.read_tokenizer(_tokenizer_path()), bytes)
+    texts = [t or "" for t in ODD_TEXTS] + random_texts(SPACED, 2000, 5) + ["", ""]
+    for text, ids in zip(texts, encoder.ids(texts), strict=True):
+        assert array("I", ids).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_token_counts(spark, monkeypatch):
     monkeypatch.setattr(token_counts, "CACHE_PIECES", 10)
     library = Tokenizer.from_file(_tokenizer_path())
