@@ -185,7 +185,7 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> Da
 
 
 def _rarest_shingles(members: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
-    """``node, shingle``: so many of each set's rarest shingles that two similar sets have one in common.
+    """``node, shingle``: so many of each set's rarest shingles that two similar sets have one in common, if several sets have them.
 
     ``members`` has ``key, node, component``; only sets of different components with an equal key are compared.
     Shingles are counted by their last bits, in a table that has the same size for any corpus. Sets that put their
@@ -212,11 +212,13 @@ def _rarest_shingles(members: DataFrame, sets: DataFrame, similar: Similarity) -
         for own, n in zip(shingles, n_rare.to_pylist(), strict=True):
             own = own.values.to_numpy()
             often = shared.value[own & (_COUNTERS - 1)]
-            first = np.lexsort((own, often))[:n]
-            out.append(own[first[often[first] > 1]])
+            out.append(own[np.lexsort((own, often))[:n]])
         return pa.array(out, pa.list_(pa.int64()))
 
-    return compared.select("node", F.explode(rarest("shingles", "n_rare")).alias("shingle"))
+    rare = compared.select("node", F.explode(rarest("shingles", "n_rare")).alias("shingle")).checkpoint()
+    # Most of them are in one set only. The table can't tell, since many shingles share a counter in a large corpus.
+    several = rare.groupBy("shingle").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo <> hi")
+    return rare.join(several.select("shingle"), "shingle", "left_semi").select("node", "shingle")
 
 
 def _across_groups(members: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewlens.llm import shingle_join
 from tests.llm.support import ODD_TEXTS, frame
@@ -97,3 +98,12 @@ def test_empty_tables_null_ids_and_repeated_rows(spark):
     rows = shingle_join.link_documents(frame(spark, ["a b", "A b", "a b", None, "c", None], ids=[None, 4, 4, None, None, 9])).collect()
     assert sorted((r.doc_id or -1, r.n_shingles, r.component_id or -1) for r in rows) == [
         (-1, 0, -1), (-1, 1, -1), (-1, 1, 4), (4, 1, 4), (4, 1, 4), (9, 0, 9)]
+
+
+def test_shingles_of_one_set_are_not_looked_up_however_full_the_counters_are(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "_COUNTERS", 4)
+    shingle_join.checkpoint_root(spark)
+    sets = spark.createDataFrame([(i, [*range(100 * i, 100 * i + 20), *([-1] if i < 2 else [])]) for i in range(6)], "node long, shingles array<long>")
+    members = sets.select(F.lit(1).alias("key"), "node", F.col("node").alias("component"))
+    rows = shingle_join._rarest_shingles(members, sets, shingle_join.Similarity(1)).collect()
+    assert {(r.node, r.shingle) for r in rows} == {(0, -1), (1, -1)}
